@@ -25,11 +25,15 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def _start(start: int | Column) -> Column:
+    return start if isinstance(start, Column) else F.lit(start)
+
+
 def number_rows(
     df: DataFrame,
     order_by: Sequence[str | Column],
     id_col: str = "id",
-    start: int = 1,
+    start: int | Column = 1,
 ) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ascending ``order_by`` (NULLs first).
 
@@ -57,7 +61,7 @@ def number_rows(
     offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     local = F.col("__pos") - F.shiftleft(F.col("__part").cast("long"), _POSITION_BITS)
     return fixed.join(F.broadcast(offsets), "__part").select(
-        *cols, (F.col("__offset") + local + F.lit(start)).cast("long").alias(id_col)
+        *cols, (F.col("__offset") + local + _start(start)).cast("long").alias(id_col)
     )
 
 
@@ -65,7 +69,7 @@ def number_members(
     members: DataFrame,
     order_by: Sequence[str],
     id_col: str = "id",
-    start: int = 1,
+    start: int | Column = 1,
     n_members: int | None = None,
 ) -> DataFrame:
     """Dense ids for distinct tuples, numbered in ascending tuple order, NULL first.
@@ -80,7 +84,7 @@ def number_members(
         n_members = members.count()
     if n_members <= single_task_limit(members.sparkSession):
         w = Window.orderBy(*_order(order_by))
-        return members.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
+        return members.withColumn(id_col, (F.row_number().over(w) - 1 + _start(start)).cast("long"))
     return number_rows(members, order_by, id_col, start)
 
 
