@@ -136,6 +136,44 @@ def _complete(df: DataFrame, dim: DimensionSpec, available: set[str]) -> bool:
     return all(c in available for c in dim.columns)
 
 
+def dimension_members(
+    typed: DataFrame,
+    dimensions: Sequence[DimensionSpec],
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Distinct members of several dimensions from one pass over ``typed``.
+
+    One ``groupingSets`` aggregation with one set per dimension; the sets are
+    told apart by ``grouping_id()`` (never by NULL tests, since NULL is a real
+    member).  The member table is small, so it is materialised once and every
+    dimension reads it instead of the input.  Returns the members of each
+    dimension and their counts.
+    """
+    spark = typed.sparkSession
+    dimensions = list(dimensions)
+    if not dimensions:
+        return {}, {}
+    all_cols: list[str] = []
+    for d in dimensions:
+        for c in d.columns:
+            if c not in all_cols:
+                all_cols.append(c)
+    width = len(all_cols)
+
+    def gid(d: DimensionSpec) -> int:
+        return sum(1 << (width - 1 - i) for i, c in enumerate(all_cols) if c not in d.columns)
+
+    checkpoint_dir(spark)
+    grouped = (
+        typed.select(*all_cols)
+        .groupingSets([list(d.columns) for d in dimensions], *all_cols)
+        .agg(F.grouping_id().alias("__gid"))
+        .checkpoint(eager=True)
+    )
+    counts = {r["__gid"]: r["n"] for r in grouped.groupBy("__gid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    found = {d.name: grouped.where(F.col("__gid") == gid(d)).select(*d.columns) for d in dimensions}
+    return found, {d.name: counts.get(gid(d), 0) for d in dimensions}
+
+
 def build_dimensions(
     typed: DataFrame,
     spec: StarSpec,
@@ -158,36 +196,10 @@ def build_dimensions(
         if d not in built:
             dims[d.name] = spark.createDataFrame([], dimension_schema(d))
             sizes[d.name] = 0
-    if not built:
-        return dims, sizes
-
-    # One pass over the input for all dimensions: grouping sets with the set
-    # told apart by grouping_id(); the members table is small, so it is
-    # materialised once and every dimension reads it instead of the input.
-    all_cols: list[str] = []
-    for d in built:
-        for c in d.columns:
-            if c not in all_cols:
-                all_cols.append(c)
-    width = len(all_cols)
-
-    def gid(d: DimensionSpec) -> int:
-        return sum(1 << (width - 1 - i) for i, c in enumerate(all_cols) if c not in d.columns)
-
-    checkpoint_dir(spark)
-    grouped = (
-        typed.select(*all_cols)
-        .groupingSets([list(d.columns) for d in built], *all_cols)
-        .agg(F.grouping_id().alias("__gid"))
-        .checkpoint(eager=True)
-    )
-    counts = {r["__gid"]: r["n"] for r in grouped.groupBy("__gid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    found, counts = dimension_members(typed, built)
     for d in built:
-        g = gid(d)
-        n = counts.get(g, 0)
-        part = grouped.where(F.col("__gid") == g).select(*d.columns)
-        dims[d.name] = number_members(part, d.columns, n_members=n)
-        sizes[d.name] = n
+        dims[d.name] = number_members(found[d.name], d.columns, n_members=counts[d.name])
+        sizes[d.name] = counts[d.name]
     return dims, sizes
 
 
