@@ -6,6 +6,23 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+_FIXED_WIDTH = (
+    BooleanType, ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DateType, TimestampType,
+    TimestampNTZType,
+)
 
 # A school-year record is identified by school and census year; revisions of
 # it differ by reception time.
@@ -22,26 +39,27 @@ def current_records(
     """One current record per ``key``: the values of its latest ``version``.
 
     Rows tied on the latest version are exact copies, so any of them stands
-    for the group.  Implemented as ``max_by(column, version)`` per column in
-    one hash aggregation: the map side combines repeated rows before the
-    shuffle, so a key holding a large share of the rows (a burst of
-    re-deliveries) costs one row per map task, not one group in one task.
-    ``columns`` limits the output to what the caller needs (column pruning).
+    for the group.  One aggregation whose map side combines repeated rows
+    before the shuffle, so a key holding a large share of the rows (a burst
+    of re-deliveries) costs one row per map task, not one group in one task.
+    When every wanted column is fixed-width, each is ``max_by(column,
+    version)`` (a hash aggregation); otherwise the row is taken whole as
+    ``max(struct(version, ...))``, one buffer per group.  ``columns`` limits
+    the output to what the caller needs (column pruning).
     """
     key = list(key)
-    wanted = [c for c in (columns if columns is not None else df.columns) if c not in key]
-    aggs = [F.max_by(F.col(c), F.col(version)).alias(c) for c in wanted if c != version]
-    if version in wanted or columns is None:
-        aggs.append(F.max(F.col(version)).alias(version))
-    out = df.groupBy(*key).agg(*aggs)
-    order = [c for c in (columns if columns is not None else df.columns)]
-    for k in key:
+    order = list(columns) if columns is not None else list(df.columns)
+    for k in reversed(key):
         if k not in order:
             order.insert(0, k)
+    values = [c for c in order if c not in key and c != version]
+    fixed = all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in values)
+    if fixed:
+        aggs = [F.max_by(F.col(c), F.col(version)).alias(c) for c in values]
+        if version in order:
+            aggs.append(F.max(F.col(version)).alias(version))
+        out = df.groupBy(*key).agg(*aggs)
+    else:
+        latest = F.max(F.struct(F.col(version).alias(version), *[F.col(c) for c in values])).alias("__r")
+        out = df.groupBy(*key).agg(latest).select(*key, "__r.*")
     return out.select(*order)
-
-
-def location_member_region(df: DataFrame) -> DataFrame:
-    """Add ``REGION`` : CO_REGIAO of the row's location tuple, NULL if any part is NULL."""
-    complete = F.col("CO_UF").isNotNull() & F.col("CO_MUNICIPIO").isNotNull() & F.col("CO_REGIAO").isNotNull()
-    return df.withColumn("REGION", F.when(complete, F.col("CO_REGIAO")))

@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, LongType
 from pyspark.sql.types import _parse_datatype_string
 
 from starmart.functions.parsing import is_integral, strict_integer
 from starmart.operators.keys import number_members, number_rows
-from starmart.session import broadcast_if_small, checkpoint_dir
+from starmart.session import broadcast_if_small, checkpoint_dir, single_task_limit
 from starmart.spec import DimensionSpec, Star, StarSpec
 
 
@@ -136,6 +136,27 @@ def _complete(df: DataFrame, dim: DimensionSpec, available: set[str]) -> bool:
     return all(c in available for c in dim.columns)
 
 
+def _grouped_members(typed: DataFrame, dimensions: Sequence[DimensionSpec]):
+    """The materialised grouping-sets members table, its columns and each set's id."""
+    all_cols: list[str] = []
+    for d in dimensions:
+        for c in d.columns:
+            if c not in all_cols:
+                all_cols.append(c)
+    width = len(all_cols)
+    gids = {d.name: sum(1 << (width - 1 - i) for i, c in enumerate(all_cols) if c not in d.columns) for d in dimensions}
+    checkpoint_dir(typed.sparkSession)
+    grouped = (
+        typed.select(*all_cols)
+        .groupingSets([list(d.columns) for d in dimensions], *all_cols)
+        .agg(F.grouping_id().alias("__gid"))
+        .checkpoint(eager=True)
+    )
+    by_gid = {r["__gid"]: r["n"] for r in grouped.groupBy("__gid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {d.name: by_gid.get(gids[d.name], 0) for d in dimensions}
+    return grouped, all_cols, gids, counts
+
+
 def dimension_members(
     typed: DataFrame,
     dimensions: Sequence[DimensionSpec],
@@ -148,30 +169,17 @@ def dimension_members(
     dimension reads it instead of the input.  Returns the members of each
     dimension and their counts.
     """
-    spark = typed.sparkSession
     dimensions = list(dimensions)
     if not dimensions:
         return {}, {}
-    all_cols: list[str] = []
-    for d in dimensions:
-        for c in d.columns:
-            if c not in all_cols:
-                all_cols.append(c)
-    width = len(all_cols)
+    grouped, _, gids, counts = _grouped_members(typed, dimensions)
+    found = {d.name: grouped.where(F.col("__gid") == gids[d.name]).select(*d.columns) for d in dimensions}
+    return found, counts
 
-    def gid(d: DimensionSpec) -> int:
-        return sum(1 << (width - 1 - i) for i, c in enumerate(all_cols) if c not in d.columns)
 
-    checkpoint_dir(spark)
-    grouped = (
-        typed.select(*all_cols)
-        .groupingSets([list(d.columns) for d in dimensions], *all_cols)
-        .agg(F.grouping_id().alias("__gid"))
-        .checkpoint(eager=True)
-    )
-    counts = {r["__gid"]: r["n"] for r in grouped.groupBy("__gid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    found = {d.name: grouped.where(F.col("__gid") == gid(d)).select(*d.columns) for d in dimensions}
-    return found, {d.name: counts.get(gid(d), 0) for d in dimensions}
+def _in_order(all_cols: list[str], dim: DimensionSpec) -> bool:
+    positions = [all_cols.index(c) for c in dim.columns]
+    return positions == sorted(positions)
 
 
 def build_dimensions(
@@ -186,6 +194,10 @@ def build_dimensions(
     really has; a dimension with an absent column gets an empty table (its
     keys will all be NULL), never a partial tuple.  Returns the dimension
     DataFrames (fields in order, then ``id``) and their member counts.
+
+    Dimensions whose measured size fits one task are numbered together by one
+    window partitioned by grouping set and materialised once; larger ones are
+    numbered by the distributed range numbering.
     """
     spark = typed.sparkSession
     available = set(available) if available is not None else set(typed.columns)
@@ -196,10 +208,28 @@ def build_dimensions(
         if d not in built:
             dims[d.name] = spark.createDataFrame([], dimension_schema(d))
             sizes[d.name] = 0
-    found, counts = dimension_members(typed, built)
+    if not built:
+        return dims, sizes
+    grouped, all_cols, gids, counts = _grouped_members(typed, built)
+    limit = single_task_limit(spark)
+    together = [d for d in built if counts[d.name] <= limit and _in_order(all_cols, d)]
+    if together:
+        # Within a grouping set the columns of other sets are NULL, so ordering
+        # by every column in turn orders each set by its own fields.
+        w = Window.partitionBy("__gid").orderBy(*[F.col(c).asc_nulls_first() for c in all_cols])
+        numbered = (
+            grouped.where(F.col("__gid").isin([gids[d.name] for d in together]))
+            .withColumn("id", F.row_number().over(w).cast("long"))
+            .checkpoint(eager=True)
+        )
+        for d in together:
+            dims[d.name] = numbered.where(F.col("__gid") == gids[d.name]).select(*d.columns, "id")
+            sizes[d.name] = counts[d.name]
     for d in built:
-        dims[d.name] = number_members(found[d.name], d.columns, n_members=counts[d.name])
-        sizes[d.name] = counts[d.name]
+        if d not in together:
+            part = grouped.where(F.col("__gid") == gids[d.name]).select(*d.columns)
+            dims[d.name] = number_members(part, d.columns, n_members=counts[d.name])
+            sizes[d.name] = counts[d.name]
     return dims, sizes
 
 
