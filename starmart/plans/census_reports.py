@@ -335,6 +335,31 @@ def municipality_name_variants(df: DataFrame, municipality: DataFrame) -> DataFr
     return per_code.where(F.col("n_spellings") >= 2)
 
 
+def revision_summary_by_year(df: DataFrame) -> DataFrame:
+    """Per year: school-years, those revised (several reception times), and what revisions changed.
+
+    For each school-year the first and the latest delivery are compared
+    (``min_by``/``max_by`` on reception time, one hash aggregation with
+    map-side combine); ``n_changed_computers`` and ``n_changed_internet``
+    count revised school-years whose latest value differs from the first,
+    NULL and a value counting as different.
+    """
+    per = df.groupBy(SCHOOL, YEAR).agg(
+        F.count_distinct(RECEIVED).alias("versions"),
+        F.min_by("NU_COMPUTADOR", RECEIVED).alias("c0"),
+        F.max_by("NU_COMPUTADOR", RECEIVED).alias("c1"),
+        F.min_by("IN_INTERNET", RECEIVED).alias("i0"),
+        F.max_by("IN_INTERNET", RECEIVED).alias("i1"),
+    )
+    revised = F.col("versions") > 1
+    return per.groupBy(YEAR).agg(
+        _count().alias("n_school_years"),
+        _count(revised).alias("n_revised"),
+        _count(revised & ~F.col("c0").eqNullSafe(F.col("c1"))).alias("n_changed_computers"),
+        _count(revised & ~F.col("i0").eqNullSafe(F.col("i1"))).alias("n_changed_internet"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a data folder
 # ---------------------------------------------------------------------------
@@ -417,6 +442,10 @@ def run_delivery_file_summary(spark, tables_dir):
     return delivery_file_summary(_sy(spark, tables_dir))
 
 
+def run_revision_summary_by_year(spark, tables_dir):
+    return revision_summary_by_year(_sy(spark, tables_dir))
+
+
 def run_local_dimension_conflicts(spark, tables_dir):
     return local_dimension_conflicts(_sy(spark, tables_dir))
 
@@ -641,3 +670,17 @@ SELECT t.CO_MUNICIPIO, CAST(count(*) AS BIGINT) AS n_spellings,
 FROM t LEFT JOIN municipality m ON m.CO_MUNICIPIO = t.CO_MUNICIPIO
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+REVISION_SUMMARY_BY_YEAR_SQL = """
+WITH v AS (
+  SELECT CO_ENTIDADE, NU_ANO_CENSO, count(DISTINCT DT_RECEBIMENTO) AS versions,
+         arg_min_null(NU_COMPUTADOR, DT_RECEBIMENTO) AS c0, arg_max_null(NU_COMPUTADOR, DT_RECEBIMENTO) AS c1,
+         arg_min_null(IN_INTERNET, DT_RECEBIMENTO) AS i0, arg_max_null(IN_INTERNET, DT_RECEBIMENTO) AS i1
+  FROM school_year GROUP BY 1, 2
+)
+SELECT NU_ANO_CENSO, CAST(count(*) AS BIGINT) AS n_school_years,
+       CAST(count(*) FILTER (WHERE versions > 1) AS BIGINT) AS n_revised,
+       CAST(count(*) FILTER (WHERE versions > 1 AND c0 IS DISTINCT FROM c1) AS BIGINT) AS n_changed_computers,
+       CAST(count(*) FILTER (WHERE versions > 1 AND i0 IS DISTINCT FROM i1) AS BIGINT) AS n_changed_internet
+FROM v GROUP BY 1
+"""

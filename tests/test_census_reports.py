@@ -1,10 +1,12 @@
-"""Census reports over the sf0.01 tables equal their reference SQL run by DuckDB."""
+"""Census reports over the sf0.01 and odd tables equal their reference SQL run by DuckDB."""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
-from conftest import assert_same
+from conftest import assert_same, data_root
 from starmart.plans import census_reports as R
 
 NAMES = [
@@ -28,10 +30,13 @@ NAMES = [
     "delivery_file_summary",
     "local_dimension_conflicts",
     "municipality_name_variants",
+    "revision_summary_by_year",
 ]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_report_matches_reference_sql(spark, sf01, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_reference_sql(spark, folder, name):
+    sf01 = os.path.join(data_root(), folder)
     job = getattr(R, f"run_{name}")
     assert_same(job(spark, sf01), sf01, getattr(R, f"{name.upper()}_SQL"))
