@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.records import current_records
 from starmart.plans.dashboard import code_labels
-from starmart.session import broadcast_if_small
+from starmart.session import broadcast_if_small, checkpoint_dir
 from starmart.sources.tables import read_table
 
 YEAR = "NU_ANO_CENSO"
@@ -253,16 +253,22 @@ def enrolment_by_race_region(df: DataFrame) -> DataFrame:
 
 
 def enrolment_trend_by_stage(df: DataFrame) -> DataFrame:
-    """National enrolment per stage and year with the change from the previous calendar year."""
+    """National enrolment per stage and year with the change from the previous calendar year.
+
+    The per-year totals (one row per year and stage) are materialised once
+    and joined to themselves shifted by a year; the join side's size is then
+    known before it is broadcast.
+    """
     cols = [f"QT_MAT_{s}" for s in STAGES]
     cur = current_records(df, [SCHOOL, YEAR, *cols])
     stacked = cur.select(
         YEAR, F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(f"QT_MAT_{s}").alias("n")) for s in STAGES])).alias("s")
     )
     agg = stacked.groupBy(YEAR, F.col("s.stage").alias("stage")).agg(_sum0(F.col("s.n")).alias("enrolments"))
+    checkpoint_dir(df.sparkSession)
+    agg = agg.checkpoint(eager=True)
     prev = agg.select((F.col(YEAR) + 1).alias(YEAR), "stage", F.col("enrolments").alias("__prev"))
-    # One row per year and stage on both sides: bounded by the census calendar.
-    joined = agg.join(F.broadcast(prev), [YEAR, "stage"], "left")
+    joined = agg.join(broadcast_if_small(prev), [YEAR, "stage"], "left")
     return joined.select(YEAR, "stage", "enrolments", (F.col("enrolments") - F.col("__prev")).alias("change"))
 
 
@@ -274,15 +280,23 @@ def schools_by_location_type(df: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def late_records(df: DataFrame) -> DataFrame:
-    """Per year, rows received after the next year's deliveries had begun."""
-    yearly = df.groupBy(YEAR).agg(
-        _count().alias("n_rows"), F.max(RECEIVED).alias("last_received"), F.min(RECEIVED).alias("__first")
+    """Per year, rows received after the next year's deliveries had begun.
+
+    Two passes: one aggregation per year (materialised; one row per census
+    year), then a count of late rows against the broadcast cut-offs.
+    """
+    checkpoint_dir(df.sparkSession)
+    yearly = (
+        df.groupBy(YEAR)
+        .agg(_count().alias("n_rows"), F.max(RECEIVED).alias("last_received"), F.min(RECEIVED).alias("__first"))
+        .checkpoint(eager=True)
     )
     cutoffs = yearly.select((F.col(YEAR) - 1).alias(YEAR), F.col("__first").alias("__cutoff"))
-    # One row per census year: measured before it is broadcast.
     marked = df.select(YEAR, RECEIVED).join(broadcast_if_small(cutoffs), YEAR, "left")
     late = marked.groupBy(YEAR).agg(_count(F.col(RECEIVED) > F.col("__cutoff")).alias("n_late"))
-    return yearly.join(late, YEAR).select(YEAR, "n_rows", "n_late", "last_received")
+    return yearly.join(broadcast_if_small(late.select(YEAR, "n_late")), YEAR).select(
+        YEAR, "n_rows", "n_late", "last_received"
+    )
 
 
 def delivery_file_summary(df: DataFrame) -> DataFrame:

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from starmart.operators.model import build_star
 from starmart.session import broadcast_if_small
 from starmart.sources.tables import read_table
-from starmart.spec import SCHOOL_YEAR_STAR, Star
+from starmart.spec import SCHOOL_YEAR_STAR, Star, with_dimensions
 
 YEAR = "NU_ANO_CENSO"
+LOCAL, DEPENDENCY, INTERNET = "DIM_LOCAL", "DIM_TP_DEPENDENCIA", "DIM_IN_INTERNET"
 
 
 def _rows(star: Star, year: int | str | None) -> DataFrame:
@@ -198,9 +199,20 @@ def dashboard_snapshot(star: Star, labels: DataFrame, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def school_year_star(spark: SparkSession, tables_dir: str, row_ids: bool = False) -> Star:
-    """The school-year star of ``tables_dir`` (fact without serial ids by default)."""
-    return build_star(read_table(spark, tables_dir, "school_year"), SCHOOL_YEAR_STAR, row_ids=row_ids)
+def school_year_star(
+    spark: SparkSession, tables_dir: str, dimensions: Sequence[str] | None = None, row_ids: bool = False
+) -> Star:
+    """The school-year star of ``tables_dir`` (fact without serial ids by default).
+
+    ``dimensions`` limits the star to the dimensions a figure reads: Spark
+    keeps a left join even when nothing uses its columns, so building only
+    those saves a lookup per row for each dimension left out.  Ids do not
+    change, since every dimension is numbered on its own members.
+    """
+    spec = SCHOOL_YEAR_STAR
+    if dimensions is not None:
+        spec = with_dimensions(spec, [spec.dimension(n) for n in dimensions])
+    return build_star(read_table(spark, tables_dir, "school_year"), spec, row_ids=row_ids)
 
 
 def dependency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,39 +220,41 @@ def dependency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_latest_census_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return latest_census_year(school_year_star(spark, tables_dir))
+    return latest_census_year(school_year_star(spark, tables_dir, []))
 
 
 def run_total_schools(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return total_schools(school_year_star(spark, tables_dir))
+    return total_schools(school_year_star(spark, tables_dir, []))
 
 
 def run_schools_by_region_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schools_by_region_dependency(school_year_star(spark, tables_dir))
+    return schools_by_region_dependency(school_year_star(spark, tables_dir, [LOCAL, DEPENDENCY]))
 
 
 def run_schools_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schools_by_region(school_year_star(spark, tables_dir))
+    return schools_by_region(school_year_star(spark, tables_dir, [LOCAL]))
 
 
 def run_schools_by_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schools_by_dependency(school_year_star(spark, tables_dir), dependency_labels(spark, tables_dir))
+    return schools_by_dependency(school_year_star(spark, tables_dir, [DEPENDENCY]), dependency_labels(spark, tables_dir))
 
 
 def run_schools_by_computer_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schools_by_computer_count(school_year_star(spark, tables_dir))
+    return schools_by_computer_count(school_year_star(spark, tables_dir, []))
 
 
 def run_schools_by_internet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return schools_by_internet(school_year_star(spark, tables_dir))
+    return schools_by_internet(school_year_star(spark, tables_dir, [INTERNET]))
 
 
 def run_top_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_municipalities(school_year_star(spark, tables_dir))
+    return top_municipalities(school_year_star(spark, tables_dir, [LOCAL]))
 
 
 def run_dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard_snapshot(school_year_star(spark, tables_dir), dependency_labels(spark, tables_dir))
+    return dashboard_snapshot(
+        school_year_star(spark, tables_dir, [LOCAL, DEPENDENCY, INTERNET]), dependency_labels(spark, tables_dir)
+    )
 
 
 # ---------------------------------------------------------------------------
