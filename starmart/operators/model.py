@@ -53,18 +53,27 @@ def missing_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
     return [n for n in names if n.upper() not in lookup]
 
 
-def typed_column(df: DataFrame, name: str, type_name: str | DataType, on_error: str = "raise") -> Column:
+def typed_column(
+    df: DataFrame,
+    name: str,
+    type_name: str | DataType,
+    on_error: str = "raise",
+    schema: StructType | None = None,
+) -> Column:
     """Column ``name`` of ``df`` (matched ignoring case) cast to ``type_name``.
 
     ``on_error='raise'`` fails the job on a value that does not convert
     (session ANSI rules); ``'null'`` turns it into NULL.  Text converted to an
     integer type must be an optional sign and digits: '1.5' is not truncated.
+    ``schema`` is ``df.schema`` when the caller already has it (resolving a
+    schema analyses the whole plan).
     """
-    actual = find_column(df, name)
+    schema = schema if schema is not None else df.schema
+    fields = {f.name.upper(): f for f in schema.fields}
+    source = fields[name.upper()]
     target = data_type(type_name)
-    src = F.col(f"`{actual}`")
-    source_type = df.schema[actual].dataType
-    if isinstance(source_type, StringType) and is_integral(target):
+    src = F.col(f"`{source.name}`")
+    if isinstance(source.dataType, StringType) and is_integral(target):
         parsed = strict_integer(src, target)
         if on_error == "null":
             value = parsed
@@ -93,20 +102,22 @@ def cast_project(
     in one error; ``'null'`` yields typed NULLs for them.  ``keep`` columns are
     carried through unchanged (e.g. the fact's ordering columns).
     """
+    schema = df.schema
+    lookup = {f.name.upper(): f.name for f in schema.fields}
     seen: dict[str, str] = {}
     for name, type_name in fields:
         seen.setdefault(name, type_name)
-    absent = missing_columns(df, [*seen, *keep])
+    absent = [n for n in [*seen, *keep] if n.upper() not in lookup]
     if absent and missing == "raise":
         raise MissingColumnsError(f"input lacks configured columns: {', '.join(absent)}")
     out = []
     for name in keep:
         if name not in seen:
-            actual = find_column(df, name)
+            actual = lookup.get(name.upper())
             out.append(F.col(f"`{actual}`").alias(name) if actual else F.lit(None).alias(name))
     for name, type_name in seen.items():
-        if name.upper() in column_lookup(df):
-            out.append(typed_column(df, name, type_name, on_error))
+        if name.upper() in lookup:
+            out.append(typed_column(df, name, type_name, on_error, schema))
         else:
             out.append(F.lit(None).cast(data_type(type_name)).alias(name))
     return df.select(*out)

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starmart.operators.keys import number_rows
-from starmart.operators.members import extend_dimension, max_id
-from starmart.operators.model import conform, dimension_members, dimension_schema, fact_project, lookup_key
+from starmart.operators.members import extend_dimensions, max_id
+from starmart.operators.model import conform, dimension_schema, fact_project, lookup_key
 from starmart.plans.appends import read_if_exists
 from starmart.spec import SCHOOL_YEAR_STAR, StarSpec
 
@@ -89,7 +89,8 @@ def grow_star(stream: DataFrame, target: str, checkpoint: str, spec: StarSpec =
     """Build fact rows as records arrive, giving new dimension members ids on the fly.
 
     For each micro-batch: one grouping-sets pass finds the batch's members,
-    each dimension appends the ones it lacks after its largest id, and the
+    every dimension appends the ones it lacks after its largest id (all
+    dimensions together, in a fixed number of jobs), and the
     batch's fact rows are numbered after the last fact id (in ``order_by``
     order within the batch) and keyed against the grown dimensions.  Every
     table is partitioned by ``batch_id`` and only the current batch's
@@ -100,20 +101,19 @@ def grow_star(stream: DataFrame, target: str, checkpoint: str, spec: StarSpec =
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = fact_project(batch, spec)
-        found, _ = dimension_members(typed, spec.dimensions)
+        current = {d.name: _batch_rows(spark, f"{target}/{d.name}", dimension_schema(d), batch_id) for d in spec.dimensions}
+        added, sizes = extend_dimensions(current, typed, spec.dimensions)
         dims = {}
         for d in spec.dimensions:
             path = f"{target}/{d.name}"
-            current = _batch_rows(spark, path, dimension_schema(d), batch_id)
-            added = extend_dimension(current, found[d.name], d.columns)
-            _replace(added.select(*d.columns, "id").withColumn("batch_id", F.lit(batch_id)), path)
+            _replace(added[d.name].select(*d.columns, "id").withColumn("batch_id", F.lit(batch_id)), path)
             dims[d.name] = spark.read.parquet(path).where(F.col("batch_id") <= batch_id).select(*d.columns, "id")
         fact_path = f"{target}/{spec.fact_name}"
         earlier = read_if_exists(spark, fact_path)
         start = 1 + (max_id(earlier.where(F.col("batch_id") < batch_id)) if earlier is not None else 0)
         fact = number_rows(typed, list(spec.order_by), "id", start)
         for d in spec.dimensions:
-            fact = lookup_key(fact, dims[d.name], d)
+            fact = lookup_key(fact, dims[d.name], d, sizes[d.name])
         _replace(conform(fact, spec).withColumn("batch_id", F.lit(batch_id)), fact_path)
 
     return (
