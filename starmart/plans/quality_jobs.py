@@ -13,19 +13,30 @@ RECORD_ID = ["CO_ENTIDADE", "NU_ANO_CENSO", "DT_RECEBIMENTO"]
 
 
 def quarantine_invalid_records(df: DataFrame, municipality: DataFrame, target: str) -> DataFrame:
-    """Split records into ``target/clean`` and ``target/quarantine``.
-
-    Clean rows (no broken rule) are written unchanged, repeats kept.  Failing
-    rows are written once per distinct row (rows equal in school, year and
-    reception time are copies) with their ``reasons``.  Returns the
-    quarantine table's record ids and reasons, read back.
+    """Validate every record once and set failing ones aside.
+
+    One pass over the input writes each row, with its ``reasons``, under
+    ``target/records`` partitioned by ``status``: ``status=clean`` is the
+    clean table (rows unchanged, repeats kept, empty reasons) and
+    ``status=quarantine`` holds the failing rows.  A second, small pass over
+    the failing rows alone writes ``target/quarantine``: each distinct
+    failing row once (rows equal in school, year and reception time are
+    copies) with its reasons.  Returns the quarantine's record ids and
+    reasons, read back.
     """
-    checked = with_reasons(df, municipality)
-    clean = checked.where(F.size("reasons") == 0).drop("reasons")
-    clean.write.mode("errorifexists").parquet(f"{target}/clean")
-    failing = checked.where(F.size("reasons") > 0).dropDuplicates(RECORD_ID)
-    failing.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    return df.sparkSession.read.parquet(f"{target}/quarantine").select(*RECORD_ID, "reasons")
+    spark = df.sparkSession
+    checked = with_reasons(df, municipality).withColumn(
+        "status", F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    checked.write.mode("errorifexists").partitionBy("status").parquet(f"{target}/records")
+    failing = spark.read.parquet(f"{target}/records").where(F.col("status") == "quarantine").drop("status")
+    failing.dropDuplicates(RECORD_ID).write.mode("errorifexists").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine").select(*RECORD_ID, "reasons")
+
+
+def clean_table_path(target: str) -> str:
+    """Folder of the clean records written by :func:`quarantine_invalid_records`."""
+    return f"{target}/records/status=clean"
 
 
 def approx_distinct_schools_by_state(df: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -30,7 +30,7 @@ def test_quarantine_writes_clean_rows(spark, folder):
     sy = spark.read.parquet(os.path.join(folder, "school_year.parquet"))
     mun = spark.read.parquet(os.path.join(folder, "municipality.parquet"))
     quarantined = Q.quarantine_invalid_records(sy, mun, target)
-    clean = spark.read.parquet(f"{target}/clean")
+    clean = spark.read.parquet(Q.clean_table_path(target))
     failing_rows = sy.join(quarantined.select(*Q.RECORD_ID), Q.RECORD_ID, "left_semi").count()
     assert clean.count() + failing_rows == sy.count()
 
