@@ -88,6 +88,11 @@ def run_lookup_single_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*RECORD_ID, F.col("TP_DEPENDENCIA").cast("int"), "ID_DIM_TP_DEPENDENCIA")
 
 
+def run_lookup_all_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record with the keys of all nine dimensions, row count preserved."""
+    return resolve_dimension_keys(_school_year(spark, tables_dir), SCHOOL_YEAR_STAR, RECORD_ID)
+
+
 def run_fact_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _school_year(spark, tables_dir).select(*RECORD_ID)
     numbered = number_rows(rows, ["NU_ANO_CENSO", "CO_ENTIDADE", "DT_RECEBIMENTO"])
@@ -201,3 +206,26 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows,
          AS n_columns
 FROM school_year
 """
+
+_ALL_KEYS = ",\n  ".join(
+    ["l.id AS ID_DIM_LOCAL"]
+    + [f"d{i}.id AS ID_DIM_{d.columns[0]}" for i, d in enumerate(SCHOOL_YEAR_STAR.dimensions[1:])]
+)
+_ALL_JOINS = "\n".join(
+    [
+        f"LEFT JOIN ({SURROGATE_KEY_SQL}) l ON s.CO_UF = l.CO_UF AND s.CO_MUNICIPIO = l.CO_MUNICIPIO "
+        "AND s.CO_REGIAO = l.CO_REGIAO"
+    ]
+    + [
+        f"LEFT JOIN (SELECT {d.columns[0]} AS v, CAST(row_number() OVER (ORDER BY {d.columns[0]} NULLS FIRST) AS BIGINT) "
+        f"AS id FROM (SELECT DISTINCT {d.columns[0]} FROM school_year)) d{i} ON s.{d.columns[0]} = d{i}.v"
+        for i, d in enumerate(SCHOOL_YEAR_STAR.dimensions[1:])
+    ]
+)
+
+LOOKUP_ALL_DIMENSIONS_SQL = f"""
+SELECT s.CO_ENTIDADE, s.NU_ANO_CENSO, s.DT_RECEBIMENTO,
+  {_ALL_KEYS}
+FROM school_year s
+{_ALL_JOINS}
+"""
