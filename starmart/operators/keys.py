@@ -37,8 +37,9 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ascending ``order_by`` (NULLs first).
 
-    Works for any size: no step holds more than one range partition, and the
-    only collected data is one count per partition.  Rows tied on
+    Works for any size: no step holds more than one range partition (there
+    are at least as many ranges as input splits), and the only collected data
+    is one count per partition.  Rows tied on
     ``order_by`` get consecutive ids in an arbitrary but materialised order.
     Returns ``df``'s columns plus ``id_col`` (LongType).
     """
@@ -46,9 +47,12 @@ def number_rows(
     checkpoint_dir(spark)
     cols = list(df.columns)
     order = _order(order_by) + [F.col("__tie")]
+    # At least as many ranges as input splits, so a range holds about one
+    # split's worth of rows however large the input grows.
+    n_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     ranged = (
         df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order)
+        .repartitionByRange(n_ranges, *order)
         .sortWithinPartitions(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
