@@ -164,3 +164,12 @@ def test_member_numbering_paths_agree(spark):
     finally:
         spark.conf.unset("spark.starmart.singleTask.maxRows")
     assert single == distributed == sorted([(None, 10), (1, 11), (2, 12), (3, 13)], key=repr)
+
+
+def test_monotonic_keys_are_unique_and_stable(spark, golden):
+    from starmart.operators.keys import with_key
+
+    keyed = with_key(golden.repartition(3), ["SCHOOL_ID"], strategy="monotonic")
+    first = rows_of(keyed)
+    assert len({r[-1] for r in first}) == len(GOLDEN)
+    assert rows_of(keyed) == first
