@@ -20,8 +20,21 @@ from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, LongType
-from pyspark.sql.types import _parse_datatype_string
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from starmart.functions.parsing import is_integral, strict_integer
 from starmart.operators.keys import number_members, number_rows
@@ -33,10 +46,33 @@ class MissingColumnsError(ValueError):
     """Raised when configured columns are absent from the input."""
 
 
+# Type names a spec may use, with their Spark types.
+TYPE_NAMES = {
+    "boolean": BooleanType(),
+    "tinyint": ByteType(),
+    "byte": ByteType(),
+    "smallint": ShortType(),
+    "short": ShortType(),
+    "int": IntegerType(),
+    "integer": IntegerType(),
+    "bigint": LongType(),
+    "long": LongType(),
+    "float": FloatType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "date": DateType(),
+    "timestamp": TimestampType(),
+}
+
+
 def data_type(type_name: str | DataType) -> DataType:
+    """The Spark type of a spec's type name (``int``, ``bigint``, ``string``, ...)."""
     if isinstance(type_name, DataType):
         return type_name
-    return _parse_datatype_string({"integer": "int"}.get(type_name, type_name))
+    try:
+        return TYPE_NAMES[type_name.strip().lower()]
+    except KeyError:
+        raise ValueError(f"unknown type name {type_name!r}; use one of {sorted(TYPE_NAMES)}") from None
 
 
 def column_lookup(df: DataFrame) -> dict[str, str]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from starmart.functions.records import current_records
@@ -10,7 +12,10 @@ from starmart.spec import SCHOOL_YEAR_STAR
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_star_fact_has_no_python_and_no_single_partition_window(spark, sf01):
