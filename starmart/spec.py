@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame
 class DimensionSpec:
     """One dimension: a table name and its ordered ``(column, type)`` fields.
 
-    ``small`` marks a dimension whose member count is known to stay small, so
-    it may be numbered in one task and broadcast without measuring it first.
+    Whether a dimension is numbered in one task or broadcast is decided from
+    its measured member count when it is built, not declared here.
     """
 
     name: str
     fields: tuple[tuple[str, str], ...]
-    small: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -36,9 +35,9 @@ class DimensionSpec:
         return f"ID_{self.name}"
 
     @staticmethod
-    def single(column: str, type_name: str = "int", small: bool = True) -> "DimensionSpec":
+    def single(column: str, type_name: str = "int") -> "DimensionSpec":
         """A one-column dimension named ``DIM_<column>``."""
-        return DimensionSpec(f"DIM_{column}", ((column, type_name),), small)
+        return DimensionSpec(f"DIM_{column}", ((column, type_name),))
 
 
 @dataclass(frozen=True)
@@ -86,7 +85,7 @@ class StarSpec:
         dims = []
         for name, fields in config["dimensions"].items():
             if isinstance(fields, str):
-                dims.append(DimensionSpec(name, ((fields, "int"),), True))
+                dims.append(DimensionSpec(name, ((fields, "int"),)))
             else:
                 dims.append(DimensionSpec(name, tuple((f[0], f[1]) for f in fields)))
         return StarSpec(

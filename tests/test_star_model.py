@@ -173,3 +173,20 @@ def test_monotonic_keys_are_unique_and_stable(spark, golden):
     first = rows_of(keyed)
     assert len({r[-1] for r in first}) == len(GOLDEN)
     assert rows_of(keyed) == first
+
+
+def test_spec_from_a_plain_config():
+    config = {
+        "fact": "FACT_CENSO_ESCOLAR",
+        "measures": [["NU_ANO_CENSO", "int"], ["NU_COMPUTADOR", "int"]],
+        "order_by": ["NU_ANO_CENSO", "SCHOOL_ID"],
+        "year_column": "NU_ANO_CENSO",
+        "dimensions": {
+            "DIM_LOCAL": [["CO_UF", "integer"], ["CO_MUNICIPIO", "integer"], ["CO_REGIAO", "integer"]],
+            "DIM_TP_DEPENDENCIA": "TP_DEPENDENCIA",
+        },
+    }
+    spec = StarSpec.from_dict(config)
+    assert spec.fact_columns == ["id", "NU_ANO_CENSO", "NU_COMPUTADOR", "ID_DIM_LOCAL", "ID_DIM_TP_DEPENDENCIA"]
+    assert spec.dimension("DIM_TP_DEPENDENCIA").fields == (("TP_DEPENDENCIA", "int"),)
+    assert spec.dimension("DIM_LOCAL").columns == ["CO_UF", "CO_MUNICIPIO", "CO_REGIAO"]
