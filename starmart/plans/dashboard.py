@@ -112,8 +112,8 @@ def top_municipalities(star: Star, k: int = 10, year: int | str | None = None) -
     """The ``k`` municipalities with most fact rows; ties go to the lower code.
 
     Rows without a location member are dropped.  ``orderBy().limit()`` runs as
-    a per-partition top-k merged on the driver side of the plan (k rows per
-    task), never a full sort.
+    a top-k: each task keeps its best k rows and one final task merges them,
+    never a full sort.
     """
     counts = breakdown(star, ["CO_MUNICIPIO"], year).where(F.col("CO_MUNICIPIO").isNotNull())
     order = [F.col("n_schools").desc(), F.col("CO_MUNICIPIO").asc()]

@@ -1,4 +1,4 @@
-"""The internet-access model, judged on schools held out of training."""
+"""The internet-access model, measured on schools held out of training."""
 
 from __future__ import annotations
 

@@ -36,6 +36,7 @@ def test_parse_fields_honours_quotes(spark):
 
 def test_latin1_alias_keeps_accents(spark):
     folder = scratch()
+    # Made-up municipality rows, written in Latin-1.
     with open(os.path.join(folder, "escolas.csv"), "wb") as f:
         f.write("NO_MUNICIPIO|CO_UF\nSão João|35\n Água Branca |\n".encode("latin-1"))
     df = read_delimited(spark, folder, sep="|", encoding="latin1")
@@ -78,6 +79,7 @@ def test_stage_refuses_existing_location(spark):
 def test_zip_archives_to_lines(spark):
     folder = scratch()
     path = os.path.join(folder, "escolas_2017_lote000.zip")
+    # A made-up yearly archive: read-me, school file (quoted name, trailing blank line), older copy.
     school = "NU_ANO_CENSO;NO_MUNICIPIO\n2017;\"São; João\"\n\n".encode("latin-1")
     with zipfile.ZipFile(path, "w") as z:
         z.writestr("2017/leia-me/LEIA-ME.txt", b"texto\n")

@@ -15,6 +15,7 @@ from starmart.operators.model import MissingColumnsError, build_star
 from starmart.plans.refresh import IntegrityError, check_star, publish, read_parquet_star
 from starmart.spec import DimensionSpec, StarSpec
 
+# Made-up school-year records, small enough to check the star by hand.
 GOLDEN = [
     (1, 2017, 35, 3550308, 3, 2, 1, 20),
     (2, 2017, 35, 3550308, 3, 4, 1, 35),
