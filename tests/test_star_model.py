@@ -191,3 +191,16 @@ def test_spec_from_a_plain_config():
     assert spec.fact_columns == ["id", "NU_ANO_CENSO", "NU_COMPUTADOR", "ID_DIM_LOCAL", "ID_DIM_TP_DEPENDENCIA"]
     assert spec.dimension("DIM_TP_DEPENDENCIA").fields == (("TP_DEPENDENCIA", "int"),)
     assert spec.dimension("DIM_LOCAL").columns == ["CO_UF", "CO_MUNICIPIO", "CO_REGIAO"]
+
+
+def test_figures_over_a_published_star_equal_the_built_star(spark, golden):
+    from starmart.plans import dashboard
+
+    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "star")
+    built = build_star(golden, SPEC)
+    publish(built, target)
+    stored = read_parquet_star(spark, target, SPEC)
+    assert stored.sizes == {"DIM_LOCAL": 3, "DIM_TP_DEPENDENCIA": 3, "DIM_IN_INTERNET": 3}
+    for figure in (dashboard.schools_by_region, dashboard.schools_by_internet, dashboard.total_schools):
+        assert rows_of(figure(stored)) == rows_of(figure(built))
+    assert rows_of(dashboard.top_municipalities(stored, k=2)) == [(1, 3550308, 3), (2, 2927408, 2)]
