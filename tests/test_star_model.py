@@ -204,3 +204,36 @@ def test_figures_over_a_published_star_equal_the_built_star(spark, golden):
     for figure in (dashboard.schools_by_region, dashboard.schools_by_internet, dashboard.total_schools):
         assert rows_of(figure(stored)) == rows_of(figure(built))
     assert rows_of(dashboard.top_municipalities(stored, k=2)) == [(1, 3550308, 3), (2, 2927408, 2)]
+
+
+def test_append_adds_exactly_the_new_member_and_never_the_null_again(spark):
+    from starmart.operators.members import append_members
+
+    published = spark.createDataFrame([(None, 1), (2, 2), (3, 3)], "TP_DEPENDENCIA int, id long")
+    batch = spark.createDataFrame([(2,), (None,), (4,), (4,)], "TP_DEPENDENCIA int")
+    grown = append_members(published, batch, ["TP_DEPENDENCIA"])
+    assert rows_of(grown) == sorted([(None, 1), (2, 2), (3, 3), (4, 4)], key=repr)
+    assert rows_of(append_members(grown, batch, ["TP_DEPENDENCIA"])) == rows_of(grown)
+
+
+def test_unconvertible_text_fails_or_becomes_null(spark):
+    from starmart.operators.model import cast_project
+
+    df = spark.createDataFrame([("x",), ("1.5",), ("3000000000",), (" 7",)], "v string")
+    with pytest.raises(Exception, match="cannot convert"):
+        cast_project(df, [("v", "int")]).collect()
+    assert rows_of(cast_project(df, [("v", "int")], on_error="null")) == sorted([(None,), (None,), (None,), (7,)], key=repr)
+
+
+def test_header_only_input_gives_empty_tables(spark):
+    from starmart.plans import dashboard
+
+    empty = spark.createDataFrame([], GOLDEN_SCHEMA)
+    star = build_star(empty, SPEC)
+    assert star.fact.count() == 0
+    assert star.fact.columns == SPEC.fact_columns
+    for d in SPEC.dimensions:
+        assert star.dims[d.name].count() == 0
+        assert star.dims[d.name].columns == [*d.columns, "id"]
+    assert rows_of(dashboard.latest_census_year(star)) == [(None,)]
+    assert rows_of(dashboard.total_schools(star)) == [(0,)]
