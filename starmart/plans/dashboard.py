@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.model import build_star
-from starmart.session import broadcast_if_small
+from starmart.plans.refresh import publish, read_parquet_star
+from starmart.session import broadcast_if_small, new_run_dir
 from starmart.sources.tables import read_table
 from starmart.spec import SCHOOL_YEAR_STAR, Star, with_dimensions
 
@@ -219,6 +220,19 @@ def dependency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return code_labels(read_table(spark, tables_dir, "code_label"), "TP_DEPENDENCIA", "TP_DEPENDENCIA")
 
 
+def run_published_star_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eight figures read from a star published as Parquet.
+
+    The star is published once (full refresh into a fresh folder); the
+    figures then scan only the published fact (partitioned by year) and
+    broadcast its dimensions, whose sizes are measured when the star is read.
+    """
+    target = new_run_dir(spark, "published_star_dashboard")
+    publish(build_star(read_table(spark, tables_dir, "school_year"), SCHOOL_YEAR_STAR), target)
+    star = read_parquet_star(spark, target, SCHOOL_YEAR_STAR)
+    return dashboard_snapshot(star, dependency_labels(spark, tables_dir))
+
+
 def run_latest_census_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_census_year(school_year_star(spark, tables_dir, []))
 

@@ -37,3 +37,7 @@ def test_snapshot_matches_figures(spark, folder):
         )
     finally:
         snap.unpersist()
+
+
+def test_figures_from_the_published_star_equal_the_snapshot(spark, sf01):
+    assert rows_of(D.run_published_star_dashboard(spark, sf01)) == rows_of(D.run_dashboard_snapshot(spark, sf01))
