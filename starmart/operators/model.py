@@ -80,15 +80,6 @@ def column_lookup(df: DataFrame) -> dict[str, str]:
     return {c.upper(): c for c in df.columns}
 
 
-def find_column(df: DataFrame, name: str) -> str | None:
-    return column_lookup(df).get(name.upper())
-
-
-def missing_columns(df: DataFrame, names: Iterable[str]) -> list[str]:
-    lookup = column_lookup(df)
-    return [n for n in names if n.upper() not in lookup]
-
-
 def typed_column(
     df: DataFrame,
     name: str,
