@@ -21,8 +21,9 @@ def quarantine_invalid_records(df: DataFrame, municipality: DataFrame, target: s
     ``status=quarantine`` holds the failing rows.  A second, small pass over
     the failing rows alone writes ``target/quarantine``: each distinct
     failing row once (rows equal in school, year and reception time are
-    copies) with its reasons.  Returns the quarantine's record ids and
-    reasons, read back.
+    copies) with its reasons.  The input is read once; the partitioned write
+    only sorts each task's own rows by status.  Returns the quarantine's
+    record ids and reasons, read back.
     """
     spark = df.sparkSession
     checked = with_reasons(df, municipality).withColumn(
