@@ -383,88 +383,88 @@ def _sy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "school_year")
 
 
-def run_latest_record_per_school_year(spark, tables_dir):
+def run_latest_record_per_school_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_record_per_school_year(_sy(spark, tables_dir))
 
 
-def run_pupil_teacher_ratio_by_state(spark, tables_dir):
+def run_pupil_teacher_ratio_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pupil_teacher_ratio_by_state(_sy(spark, tables_dir))
 
 
-def run_schools_without_basic_services(spark, tables_dir):
+def run_schools_without_basic_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schools_without_basic_services(_sy(spark, tables_dir))
 
 
-def run_region_dependency_cube(spark, tables_dir):
+def run_region_dependency_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region_dependency_cube(_sy(spark, tables_dir))
 
 
-def run_municipality_rank_within_state(spark, tables_dir):
+def run_municipality_rank_within_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return municipality_rank_within_state(_sy(spark, tables_dir))
 
 
-def run_school_openings_closings(spark, tables_dir):
+def run_school_openings_closings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return school_openings_closings(_sy(spark, tables_dir))
 
 
-def run_internet_adoption_transitions(spark, tables_dir):
+def run_internet_adoption_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return internet_adoption_transitions(_sy(spark, tables_dir))
 
 
-def run_computers_histogram_by_year(spark, tables_dir):
+def run_computers_histogram_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return computers_histogram_by_year(_sy(spark, tables_dir))
 
 
-def run_staff_median_by_dependency(spark, tables_dir):
+def run_staff_median_by_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staff_median_by_dependency(_sy(spark, tables_dir))
 
 
-def run_school_counts_by_state_year(spark, tables_dir):
+def run_school_counts_by_state_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return school_counts_by_state_year(_sy(spark, tables_dir))
 
 
-def run_infrastructure_rates_by_region_year(spark, tables_dir):
+def run_infrastructure_rates_by_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return infrastructure_rates_by_region_year(_sy(spark, tables_dir))
 
 
-def run_students_per_computer_by_state(spark, tables_dir):
+def run_students_per_computer_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return students_per_computer_by_state(_sy(spark, tables_dir))
 
 
-def run_classroom_utilization_by_dependency(spark, tables_dir):
+def run_classroom_utilization_by_dependency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classroom_utilization_by_dependency(_sy(spark, tables_dir))
 
 
-def run_enrolment_by_race_region(spark, tables_dir):
+def run_enrolment_by_race_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrolment_by_race_region(_sy(spark, tables_dir))
 
 
-def run_enrolment_trend_by_stage(spark, tables_dir):
+def run_enrolment_trend_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrolment_trend_by_stage(_sy(spark, tables_dir))
 
 
-def run_schools_by_location_type(spark, tables_dir):
+def run_schools_by_location_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = code_labels(read_table(spark, tables_dir, "code_label"), "TP_LOCALIZACAO", "TP_LOCALIZACAO")
     return schools_by_location_type(_sy(spark, tables_dir), labels)
 
 
-def run_late_records(spark, tables_dir):
+def run_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_records(_sy(spark, tables_dir))
 
 
-def run_delivery_file_summary(spark, tables_dir):
+def run_delivery_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery_file_summary(_sy(spark, tables_dir))
 
 
-def run_revision_summary_by_year(spark, tables_dir):
+def run_revision_summary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revision_summary_by_year(_sy(spark, tables_dir))
 
 
-def run_local_dimension_conflicts(spark, tables_dir):
+def run_local_dimension_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return local_dimension_conflicts(_sy(spark, tables_dir))
 
 
-def run_municipality_name_variants(spark, tables_dir):
+def run_municipality_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return municipality_name_variants(_sy(spark, tables_dir), read_table(spark, tables_dir, "municipality"))
 
 
