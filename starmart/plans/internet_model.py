@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.records import current_records
+from starmart.session import checkpoint_dir
 from starmart.sources.tables import read_table
 
 LABEL = "IN_INTERNET"
@@ -107,8 +108,13 @@ def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
 
 
 def internet_access_model(df: DataFrame) -> DataFrame:
-    """Scores for the current records whose IN_INTERNET is missing."""
-    frame = model_frame(df)
+    """Scores for the current records whose IN_INTERNET is missing.
+
+    The feature table is materialised once (reliable checkpoint), so training
+    and scoring share one reduction of the records to current revisions.
+    """
+    checkpoint_dir(df.sparkSession)
+    frame = model_frame(df).checkpoint(eager=True)
     model = fit_internet_model(frame)
     return score(model, frame.where(F.col(LABEL).isNull()))
 
