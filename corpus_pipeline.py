@@ -44,11 +44,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add the token ids of each text; a document whose ids don't decode to its text ends the run."""
-    rank_path = tokenizer_file("byte_bpe_50k.tiktoken")
-    coded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, rank_path), rank_path)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    checked = F.when(same, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids don't decode to their text")).cast("array<int>"))
-    return coded.withColumn("token_ids", checked).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("decoded")
+    coded = docs.withColumn("__coded", byte_bpe.round_trip(tokenizer_file("byte_bpe_50k.tiktoken"))("text"))
+    ids, decoded = F.col("__coded.token_ids"), F.col("__coded.decoded")
+    failed = F.raise_error(F.lit("token ids don't decode to their text")).cast("array<int>")
+    checked = F.when(decoded == F.coalesce("text", F.lit("")).cast("binary"), ids).otherwise(failed)
+    return coded.withColumn("token_ids", checked).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("__coded")
 
 
 STAGES = [

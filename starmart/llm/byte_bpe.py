@@ -24,10 +24,8 @@ from starmart.llm.texts import groups, read_table, tokenizer_file
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_RANK = np.int32(2**31 - 1)
-# Pieces whose ids a task keeps; beyond it the cache starts anew.
-_CACHED_PIECES = 400_000
-# Text whose pieces are held at once.
-_GROUP_BYTES = 1 << 21
+# Pieces in each of the two generations of a worker's cache.
+_CACHED_PIECES = 120_000
 # Cells of one padded matrix.
 _MATRIX_CELLS = 1 << 20
 # From this length on, a row merges all places of its lowest pair in one round.
@@ -71,14 +69,30 @@ class PairTable:
         return out
 
 
-class ByteBPE:
-    """A byte-level vocabulary read from the text of a rank file (base64 token and rank a line)."""
+def read_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Tokens and their ids from the text of a rank file (base64 token and rank a line)."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
+class ByteDecoder:
+    """The bytes of each id of a vocabulary."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        ranks = read_ranks(rank_file)
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+
+    def decode(self, ids: list[int]) -> bytes:
+        known = self.tokens
+        return b"".join([known[i] for i in ids if i is not None and 0 <= i < len(known)])
+
+
+class ByteEncoder:
+    """Merges the pieces of texts by the ranks of a vocabulary."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = read_ranks(rank_file)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = [
             (ranks[token[:cut]], ranks[token[cut:]], rank)
@@ -90,13 +104,16 @@ class ByteBPE:
         self._whole = {token: np.array([rank], np.int32).tobytes() for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._cache: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers."""
         pieces = [self._split(text) if text else [] for text in texts]
-        if len(self._cache) > _CACHED_PIECES:
-            self._cache.clear()
-        new = list(set(chain.from_iterable(pieces)).difference(self._cache))
+        if len(self._cache) > _CACHED_PIECES:  # pieces that are still in use come back from the older half
+            self._older, self._cache = self._cache, {}
+        new = set(chain.from_iterable(pieces)).difference(self._cache)
+        self._cache.update({p: self._older[p] for p in new.intersection(self._older)})
+        new = list(new.difference(self._older))
         self._cache.update(zip(new, self._encode_pieces([p.encode("utf-8", "replace") for p in new])))
         return [b"".join(map(self._cache.__getitem__, p)) for p in pieces]
 
@@ -174,20 +191,17 @@ class ByteBPE:
         out[at] = rank
         return np.delete(out, at + 1)
 
-    def decode(self, ids: list[int]) -> bytes:
-        known = self.tokens
-        return b"".join([known[i] for i in ids if i is not None and 0 <= i < len(known)])
-
 
-_loaded: dict[int, ByteBPE] = {}
+_loaded: dict[tuple[type, int], ByteEncoder | ByteDecoder] = {}
 
 
-def _vocabulary(rank_file: bytes) -> ByteBPE:
-    """The vocabulary of ``rank_file``, built once per Python worker."""
-    key = hash(rank_file)
+def _vocabulary(kind: type, rank_file: bytes):
+    """An encoder or decoder for ``rank_file``, built once per Python worker."""
+    key = (kind, hash(rank_file))
     if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = ByteBPE(rank_file)
+        for other in [k for k in _loaded if k[0] is kind]:
+            del _loaded[other]  # of another vocabulary
+        _loaded[key] = kind(rank_file)
     return _loaded[key]
 
 
@@ -196,27 +210,66 @@ def _read(path: str) -> bytes:
         return f.read()
 
 
+class _Packed:
+    """Values of varying length, gathered in one buffer for Arrow."""
+
+    def __init__(self, width: int):
+        self._data, self._ends, self._width = bytearray(), [0], width
+
+    def append(self, value: bytes) -> None:
+        self._data += value
+        self._ends.append(len(self._data) // self._width)
+
+    def ids(self) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(self._ends, pa.int32()), pa.array(np.frombuffer(self._data, np.int32)))
+
+    def binary(self) -> pa.Array:
+        ends = pa.array(self._ends, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(self._ends) - 1, [None, ends, pa.py_buffer(self._data)])
+
+
 def encoder(rank_path: str):
     """A column function from text to its list of token ids."""
     rank_file = _read(rank_path)
 
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        bpe = _vocabulary(rank_file)
-        ids = [own for group in groups(text, _GROUP_BYTES) for own in bpe.encode(group)]
-        offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        bpe, ids = _vocabulary(ByteEncoder, rank_file), _Packed(4)
+        for group in groups(text):
+            for own in bpe.encode(group):
+                ids.append(own)
+        return ids.ids()
 
     return encode
 
 
+def round_trip(rank_path: str):
+    """A column function from text to its ``token_ids`` and what they decode to, ``decoded``.
+
+    One Python worker does both, where :func:`encoder` and :func:`decoder` take one each.
+    """
+    rank_file = _read(rank_path)
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+    def both(text: pa.Array) -> pa.Array:
+        bpe, back = _vocabulary(ByteEncoder, rank_file), _vocabulary(ByteDecoder, rank_file)
+        ids, decoded = _Packed(4), _Packed(1)
+        for group in groups(text):
+            for own in bpe.encode(group):
+                ids.append(own)
+                decoded.append(back.decode(np.frombuffer(own, np.int32).tolist()))
+        return pa.StructArray.from_arrays([ids.ids(), decoded.binary()], ["token_ids", "decoded"])
+
+    return both
+
+
 def decoder(rank_path: str):
     """A column function from a list of token ids to the bytes they stand for."""
     rank_file = _read(rank_path)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        bpe = _vocabulary(rank_file)
+        bpe = _vocabulary(ByteDecoder, rank_file)
         return pa.array([bpe.decode(own.as_py() or []) for own in ids], pa.binary())
 
     return decode
@@ -239,10 +292,10 @@ def _digest(ids: Column) -> Column:
 def run_byte_bpe(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Encode and decode every document; return its token count and digests of ids and bytes."""
     rank_path = tokenizer_file("byte_bpe_50k.tiktoken", folder)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return decode_documents(encode_documents(docs, rank_path), rank_path).select(
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", round_trip(rank_path)("text").alias("coded"))
+    return docs.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+        F.size("coded.token_ids").cast("long").alias("n_tokens"),
+        _digest(F.col("coded.token_ids")).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded"), 256).alias("decoded_sha256"),
     )
