@@ -108,6 +108,8 @@ def allocate(sample: np.ndarray, n: int, distance: int) -> list[Part]:
     part not probed) that the pigeonhole principle asks for, using the share
     of sampled pairs that agree in a part up to each threshold.
     """
+    if not len(sample):
+        sample = np.zeros(1, np.uint64)
     best_cost, best = np.inf, [Part(tuple(range(BITS)), distance)]
     differing = sample[:, None] ^ sample[None, :]
     upper = np.triu_indices(len(sample), 1)
