@@ -67,7 +67,9 @@ def split_fields(line: Column, sep: str = ";", quote: str = '"') -> Column:
     ``sep`` + field, which keeps the scan linear in the line length.
     """
     s, q = _re_escape(sep), _re_escape(quote)
-    pattern = f"{s}({q}(?:[^{q}]|{q}{q})*{q}|[^{s}]*)"
+    # Possessive, so that long fields neither recurse nor backtrack; a field with
+    # text after its closing quote isn't a quoted one and is kept as written.
+    pattern = f"{s}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={s}|\\z)|[^{s}]*)"
     return F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
 
 

@@ -4,19 +4,20 @@ Dense numbering in a total order is the hard part at scale: a global
 ``row_number()`` window moves every row into one task.  :func:`number_rows`
 instead range-partitions on the order (with a tie-breaker so that a hot key
 spreads over several partitions), sorts each partition, materialises the
-result with a reliable ``checkpoint()`` (range bounds are sampled, so a
+result as Parquet in the shared folder (range bounds are sampled, so a
 recomputation could cut differently), and adds to each row its position in
 its partition plus the row count of all earlier partitions.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.session import checkpoint_dir, single_task_limit
+from starmart.session import checkpoint_dir, new_run_dir, single_task_limit
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the record number in its low 33 bits
 
@@ -37,32 +38,30 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ascending ``order_by`` (NULLs first).
 
-    Works for any size: no step holds more than one range partition (there
-    are at least as many ranges as input splits), and the only collected data
-    is one count per partition.  Rows tied on
+    Works for any size: no step holds more than one range partition, and the
+    only collected data is one count per partition.  Later steps read only the
+    staged columns they use.  Rows tied on
     ``order_by`` get consecutive ids in an arbitrary but materialised order.
     Returns ``df``'s columns plus ``id_col`` (LongType).
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     cols = list(df.columns)
     order = _order(order_by) + [F.col("__tie")]
-    # At least as many ranges as input splits, so a range holds about one
-    # split's worth of rows however large the input grows.
-    n_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    ranged = (
+    staged = new_run_dir(spark, "numbered")
+    (
         df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(n_ranges, *order)
+        .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
         .drop("__tie")
+        .write.parquet(staged)
     )
-    fixed = ranged.checkpoint(eager=True)
-    counts = fixed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: bounded by the partition count, so broadcast is safe.
-    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    fixed = spark.read.parquet(staged)
+    # One row per partition: bounded by the partition count, so it is kept on the driver and broadcast.
+    counts = fixed.groupBy("__part").count().orderBy("__part").collect()
+    before = [0, *accumulate(r["count"] for r in counts)]
+    offsets = spark.createDataFrame([(r["__part"], n) for r, n in zip(counts, before)], "__part int, __offset long")
     local = F.col("__pos") - F.shiftleft(F.col("__part").cast("long"), _POSITION_BITS)
     return fixed.join(F.broadcast(offsets), "__part").select(
         *cols, (F.col("__offset") + local + _start(start)).cast("long").alias(id_col)
