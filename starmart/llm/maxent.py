@@ -34,7 +34,8 @@ N_CLASSES, CLASS_SIZE = 32, 32
 N_FREQUENT = N_CLASSES * CLASS_SIZE
 _CONTEXTS, _WORD_CONTEXTS = 2 * N_FREQUENT, 512
 _CHUNK_TEXT = 4 << 20
-_BATCH = 8192
+# Tokens scored at once, and those of one gradient step.
+_BATCH, _STEP = 4096, 16384
 _FAN_IN = 32
 _END = np.uint64(0x243F6A8885A308D3)
 
@@ -87,13 +88,18 @@ class Model:
         skip = np.where(opens, end, np.concatenate([[end], last[:-1]]))
         return [last, skip, (last * 7919 + skip * 104729) % _CONTEXTS]
 
-    def softmaxes(self, ranks: np.ndarray, at: list[np.ndarray]):
-        """Log-probabilities of all classes for each token, and of the words of its class for frequent ones."""
-        classes = self.class_bias + sum(t[a] for t, a in zip(self.tables[:3], at))
+    def scores(self, ranks: np.ndarray, at: list[np.ndarray]):
+        """Scores of all classes for each token, and of the words of its class for frequent ones."""
+        classes = self.class_bias + self.tables[0].take(at[0], axis=0)
+        for table, a in zip(self.tables[1:3], at[1:]):
+            classes += table.take(a, axis=0)
         known = np.flatnonzero(ranks < N_FREQUENT)
         own = ranks[known] // CLASS_SIZE
-        words = self.word_bias[own] + sum(t[a[known] % _WORD_CONTEXTS, own] for t, a in zip(self.tables[3:], at))
-        return _log_softmax(classes), known, own, _log_softmax(words)
+        rows = [a[known] % _WORD_CONTEXTS * N_CLASSES + own for a in at[:2]]
+        words = self.word_bias.take(own, axis=0)
+        for table, row in zip(self.tables[3:], rows):
+            words += table.reshape(-1, CLASS_SIZE).take(row, axis=0)
+        return classes, known, rows, words
 
     def score(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token, given its count in the training texts."""
@@ -102,7 +108,8 @@ class Model:
         for i in range(0, len(hashes), _BATCH):
             part = slice(i, i + _BATCH)
             own_ranks = ranks[part]
-            classes, known, _, words = self.softmaxes(own_ranks, [a[part] for a in at])
+            classes, known, _, words = self.scores(own_ranks, [a[part] for a in at])
+            classes, words = _log_softmax(classes), _log_softmax(words)
             chosen = np.minimum(own_ranks // CLASS_SIZE, N_CLASSES)
             score = classes[np.arange(len(chosen)), chosen].astype(np.float64)
             score += np.where(own_ranks == N_FREQUENT, np.log((counts[part] + 1) / self.rest), 0)
@@ -114,19 +121,18 @@ class Model:
         """One gradient step for each batch of tokens, scaled by the past gradients of each weight."""
         ranks = self.ranks(hashes)
         at = self.contexts(hashes, ranks)
-        for i in range(0, len(hashes), _BATCH):
-            part = slice(i, i + _BATCH)
+        for i in range(0, len(hashes), _STEP):
+            part = slice(i, i + _STEP)
             own_ranks, own_at = ranks[part], [a[part] for a in at]
-            classes, known, own, words = self.softmaxes(own_ranks, own_at)
-            gradient = -np.exp(classes)
+            classes, known, rows, words = self.scores(own_ranks, own_at)
+            gradient = _minus_softmax(classes)
             gradient[np.arange(len(gradient)), np.minimum(own_ranks // CLASS_SIZE, N_CLASSES)] += 1
             for table, square, a in zip(self.tables[:3], squares[:3], own_at):
                 _step(table, square, a, gradient, rate)
-            gradient = -np.exp(words)
+            gradient = _minus_softmax(words)
             gradient[np.arange(len(known)), own_ranks[known] % CLASS_SIZE] += 1
-            for table, square, a in zip(self.tables[3:], squares[3:], own_at):
-                flat = (-1, CLASS_SIZE)
-                _step(table.reshape(flat), square.reshape(flat), a[known] % _WORD_CONTEXTS * N_CLASSES + own, gradient, rate)
+            for table, square, row in zip(self.tables[3:], squares[3:], rows):
+                _step(table.reshape(-1, CLASS_SIZE), square.reshape(-1, CLASS_SIZE), row, gradient, rate)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -134,6 +140,14 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
 
 
+def _minus_softmax(x: np.ndarray) -> np.ndarray:
+    """Probabilities with a minus sign, in place of their scores."""
+    x -= x.max(axis=1, keepdims=True)
+    np.exp(x, out=x)
+    x /= -x.sum(axis=1, keepdims=True)
+    return x
+
+
 def _step(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
     """Add each row's summed gradient to the table."""
     if not len(rows):
@@ -142,8 +156,12 @@ def _step(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, gradient: np
     ordered = rows[order]
     begin = np.flatnonzero(np.diff(ordered, prepend=-1))
     total, row = np.add.reduceat(gradient[order], begin, axis=0), ordered[begin]
-    squares[row] += total**2
-    table[row] += rate * total / np.sqrt(squares[row] + 1)
+    past = squares.take(row, axis=0)
+    past += total * total
+    squares[row] = past
+    past += 1
+    total *= rate / np.sqrt(past, out=past)
+    table[row] += total
 
 
 # --- counts of all words -----------------------------------------------------
