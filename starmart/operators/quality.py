@@ -6,7 +6,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import BinaryType, StringType, TimestampType
 
 from starmart.session import broadcast_if_small
 
@@ -19,6 +19,8 @@ def _as_text(df: DataFrame, name: str) -> Column:
         return col
     if isinstance(dt, BinaryType):
         return F.hex(col)
+    if isinstance(dt, TimestampType):
+        return F.unix_micros(col).cast("string")  # local text is the same for two instants at a clock change
     return col.cast("string")
 
 
@@ -74,7 +76,8 @@ def with_reasons(df: DataFrame, municipality: DataFrame) -> DataFrame:
 
     checks = {
         "bad_dependency": F.col("TP_DEPENDENCIA").isNull() | ~F.col("TP_DEPENDENCIA").between(1, 4),
-        "computers_mismatch": F.col("NU_COMPUTADOR") != F.col("NU_COMP_ADMINISTRATIVO") + F.col("NU_COMP_ALUNO"),
+        "computers_mismatch": F.col("NU_COMPUTADOR")
+        != F.col("NU_COMP_ADMINISTRATIVO").cast("long") + F.col("NU_COMP_ALUNO").cast("long"),
         "location_mismatch": F.col("CO_MUNICIPIO").isNotNull()
         & (
             F.col("__m_code").isNull()

@@ -55,6 +55,14 @@ def read_delimited(
     return reader.csv(path)
 
 
+def first_line(file, chunk: int = 1 << 16) -> bytes:
+    """First line of an open binary file, of any length, without its line end."""
+    head = b""
+    while b"\n" not in head and (more := file.read(chunk)):
+        head += more
+    return head.split(b"\n", 1)[0].rstrip(b"\r")
+
+
 def _first_lines(encoding: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from starmart.sources.archives import _open
@@ -63,8 +71,7 @@ def _first_lines(encoding: str):
             heads = []
             for path in batch["path"]:
                 with _open(path) as f:
-                    head = f.readline() if hasattr(f, "readline") else f.read(1 << 16).split(b"\n")[0]
-                heads.append(head.rstrip(b"\r\n").decode(encoding))
+                    heads.append(first_line(f).decode(encoding))
             yield pd.DataFrame({"path": list(batch["path"]), "header": heads})
 
     return run
