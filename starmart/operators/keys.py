@@ -38,19 +38,22 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows ``start, start+1, ...`` in ascending ``order_by`` (NULLs first).
 
-    Works for any size: no step holds more than one range partition, and the
-    only collected data is one count per partition.  Later steps read only the
-    staged columns they use.  Rows tied on
-    ``order_by`` get consecutive ids in an arbitrary but materialised order.
+    Works for any size: no step holds more than one of
+    ``spark.sql.shuffle.partitions`` ranges, and the only collected data is
+    one count per partition.  Later steps read only the staged columns they
+    use.  Rows tied on ``order_by`` get consecutive ids in an arbitrary but
+    materialised order.
     Returns ``df``'s columns plus ``id_col`` (LongType).
     """
     spark = df.sparkSession
     cols = list(df.columns)
     order = _order(order_by) + [F.col("__tie")]
+    # A given number of ranges is kept as it is, so a hot key stays spread over several.
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = new_run_dir(spark, "numbered")
     (
         df.withColumn("__tie", F.monotonically_increasing_id())
-        .repartitionByRange(*order)
+        .repartitionByRange(n_ranges, *order)
         .sortWithinPartitions(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())

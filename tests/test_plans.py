@@ -22,9 +22,8 @@ def test_star_fact_has_no_python_and_no_single_partition_window(spark, sf01):
     star = build_star(spark.read.parquet(os.path.join(sf01, "school_year.parquet")), SCHOOL_YEAR_STAR)
     plan = plan_of(star.fact)
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # The only window runs over one count per partition (serial-id offsets), never over fact rows.
-    windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and all("sum(__n" in w for w in windows)
+    # Serial ids come from one count per partition, never from a window over fact rows.
+    assert "Window [" not in plan
     assert plan.count("BroadcastHashJoin") >= len(SCHOOL_YEAR_STAR.dimensions)
 
 
