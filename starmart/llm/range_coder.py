@@ -23,31 +23,39 @@ import numpy as np
 #: Ids must be below this.
 ALPHABET = 1 << 16
 
-_MAX_STREAMS = 4096
+_MAX_STREAMS = 8192
 _IDS_PER_STREAM = 128
 _MIX_BITS, _ID_BITS = 12, 20
 _CONTEXTS = 1 << 18
-_LEVELS = 4  # of a prediction's confidence
-_TOP = np.uint64(1 << 47)
-_LOW_MASK = np.uint64((1 << 47) - 1)
-_U16, _U47 = np.uint64(16), np.uint64(47)
+_TRUST_BITS = 2  # of a prediction's confidence
+_LEVELS = 1 << _TRUST_BITS
+_TOP, _LOW_MASK = 1 << 47, (1 << 47) - 1
+_ALL = (1 << 63) - 1
 
 
 class _Model:
-    """Predictions and frequencies learned so far in a block."""
+    """Predictions and frequencies learned so far in a block.
+
+    A prediction and its confidence share one number, the confidence in the
+    lowest bits.  An id's outcome is 0 if order 2 predicted it, else 1 if order
+    1 did, else 2; its ``case`` joins that to how far both are trusted.
+    """
 
     def __init__(self, n_streams: int):
         self.last = np.zeros(n_streams, np.int64)
         self.before = np.zeros(n_streams, np.int64)
-        self.guess = [np.full(_CONTEXTS, -1, np.int32), np.full(ALPHABET, -1, np.int32)]
-        self.trust = [np.zeros(_CONTEXTS, np.int8), np.zeros(ALPHABET, np.int8)]
+        self.said = [np.full(size, -_LEVELS, np.int64) for size in (_CONTEXTS, ALPHABET)]
         self.outcomes = np.ones((_LEVELS * _LEVELS, 3)) * (1, 1, 2)
         self.counts = np.zeros(ALPHABET, np.int64)
+        self.uncounted: list[np.ndarray] = []
         self.steps, self.next_refresh = 0, 1
         self._refresh()
 
     def _refresh(self) -> None:
         """Set the intervals of order 0 from the counts; every id keeps a little room."""
+        if self.uncounted:
+            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=ALPHABET)
+            self.uncounted = []
         total = 1 << _ID_BITS
         share = self.counts * ((total - ALPHABET) / max(1, self.counts.sum()))
         ends = np.floor(np.cumsum(share)).astype(np.int64) + np.arange(1, ALPHABET + 1)
@@ -58,34 +66,47 @@ class _Model:
 
     def look_up(self, places: np.ndarray) -> np.ndarray:
         if self.id_at is None:
-            self.id_at = np.repeat(np.arange(ALPHABET, dtype=np.int32), self.width)
-        return self.id_at[places]
+            self.id_at = np.repeat(np.arange(ALPHABET), self.width)
+        return self.id_at.take(places)
 
-    def predict(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The guesses of order 2 and order 1, and the mixture's borders: hit by order 2, by order 1."""
+    def predict(self, n: int) -> None:
+        """Look up what both orders say next in the first ``n`` streams, and set the mixture's borders."""
         last = self.last[:n]
         self.at = [(self.before[:n] * 40503 + last * 9973) & (_CONTEXTS - 1), last]
-        two, one = (guess[at] for guess, at in zip(self.guess, self.at))
-        self.mix = self.trust[0][self.at[0]] * np.int64(_LEVELS) + self.trust[1][last]
+        self.now = [said.take(at) for said, at in zip(self.said, self.at)]
+        self.two, self.one = (now >> _TRUST_BITS for now in self.now)
+        self.mix = (self.now[0] & (_LEVELS - 1)) * _LEVELS + (self.now[1] & (_LEVELS - 1))
         room = (1 << _MIX_BITS) - 3
         shares = np.floor(self.outcomes / self.outcomes.sum(axis=1, keepdims=True) * room).astype(np.int64) + 1
-        return two, one, shares[self.mix, 0], shares[self.mix, :2].sum(axis=1)
-
-    def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
+        shares[:, 2] = (1 << _MIX_BITS) - shares[:, 0] - shares[:, 1]
+        self.borders = np.cumsum(shares, axis=1) << _ID_BITS
+        # An interval is a fixed part and, for outcome 2, so many times that of order 0.
+        self.fixed_start = (self.borders - (shares << _ID_BITS)).ravel()
+        self.fixed_width = ((shares << _ID_BITS) * (1, 1, 0)).ravel()
+        self.plain = (shares * (0, 0, 1)).ravel()
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of each id's interval; what came true is kept for :meth:`learn`."""
+        self.right = [self.two == ids, self.one == ids]
+        outcome = np.where(self.right[0], 0, 2 - self.right[1])
+        self.case = self.mix * 3 + outcome
+        plain = self.plain.take(self.case)
+        start = self.fixed_start.take(self.case) + plain * self.start.take(ids)
+        return start, self.fixed_width.take(self.case) + plain * self.width.take(ids)
+
+    def learn(self, ids: np.ndarray) -> None:
         n = len(ids)
-        outcome = np.where(ids == two, 0, np.where(ids == one, 1, 2))
-        self.outcomes += np.bincount(self.mix * 3 + outcome, minlength=self.outcomes.size).reshape(-1, 3)
-        for guess, trust, at, said in zip(self.guess, self.trust, self.at, (two, one)):
-            level = trust[at]
-            right = said == ids
+        self.outcomes += np.bincount(self.case, minlength=self.outcomes.size).reshape(-1, 3)
+        fresh = ids << _TRUST_BITS
+        for said, at, now, right in zip(self.said, self.at, self.now, self.right):
+            level = now & (_LEVELS - 1)
             # A guess gives way once its confidence is used up.
-            guess[at] = np.where(right | (level > 0), said, ids)
-            trust[at] = np.where(right, np.minimum(level + 1, _LEVELS - 1), np.maximum(level - 1, 0))
-        self.counts += np.bincount(ids, minlength=ALPHABET)
+            said[at] = np.where(right, now + (level < _LEVELS - 1), np.where(level > 0, now - 1, fresh))
+        self.uncounted.append(ids)
         self.before[:n], self.last[:n] = self.last[:n], ids
         self.steps += 1
         if self.steps >= self.next_refresh:
-            self.next_refresh = self.steps + min(16, self.steps)
+            self.next_refresh = self.steps + min(32, self.steps)
             self._refresh()
 
 
@@ -107,39 +128,42 @@ def encode_block(ids: np.ndarray) -> bytes:
         raise ValueError(f"ids must be from 0 to {ALPHABET - 1}")
     streams, steps = _layout(len(ids))
     model = _Model(streams)
-    low, span = np.zeros(streams, np.uint64), np.full(streams, 1 << 63, np.uint64) - np.uint64(1)
-    words, filled = np.zeros((streams, 2 * steps + 16), np.uint16), np.zeros(streams, np.int64)
+    low, span = np.zeros(streams, np.int64), np.full(streams, _ALL)
+    room = 2 * steps + 16
+    words, begin = np.zeros(streams * room, np.uint16), np.arange(streams) * room
+    end = begin.copy()
 
     def emit(rows: np.ndarray) -> None:
-        words[rows, filled[rows]] = (low[rows] >> _U47).astype(np.uint16)
-        filled[rows] += 1
-        low[rows] = (low[rows] & _LOW_MASK) << _U16
+        own, at = low[rows], end[rows]
+        words[at] = own >> 47
+        end[rows] = at + 1
+        low[rows] = (own & _LOW_MASK) << 16
 
     for step in range(steps):
         own = ids[_at_step(len(ids), streams, steps, step)]
         n = len(own)
-        two, one, first, second = model.predict(n)
-        plain = (1 << _MIX_BITS) - second
-        by_two, by_one = own == two, own == one
-        start = np.where(by_two, 0, np.where(by_one, first << _ID_BITS, (second << _ID_BITS) + plain * model.start[own]))
-        width = np.where(by_two, first << _ID_BITS, np.where(by_one, (second - first) << _ID_BITS, plain * model.width[own]))
-        unit = span[:n] >> np.uint64(_MIX_BITS + _ID_BITS)
-        low[:n] += unit * start.astype(np.uint64)
-        span[:n] = unit * width.astype(np.uint64)
-        for row in np.flatnonzero(low[:n] >> np.uint64(63)):  # carry into the words already written
-            low[row] &= np.uint64((1 << 63) - 1)
-            at = filled[row] - 1
-            while words[row, at] == 0xFFFF:
-                words[row, at] = 0
-                at -= 1
-            words[row, at] += 1
-        while len(rows := np.flatnonzero(span[:n] < _TOP)):
+        model.predict(n)
+        start, width = model.interval(own)
+        unit = span[:n] >> (_MIX_BITS + _ID_BITS)
+        low[:n] += unit * start
+        span[:n] = unit * width
+        carried = np.flatnonzero(low[:n] < 0)  # past 63 bits: carry into the words already written
+        low[carried] &= _ALL
+        at = end[carried] - 1
+        while len(at):
+            words[at] += 1
+            at = at[words[at] == 0] - 1
+        rows = np.flatnonzero(span[:n] < _TOP)
+        while len(rows):
             emit(rows)
-            span[rows] <<= _U16
-        model.learn(own, two, one)
+            left = span[rows] << 16
+            span[rows] = left
+            rows = rows[left < _TOP]
+        model.learn(own)
     for _ in range(4 if len(ids) else 0):
         emit(np.arange(streams))
-    body = [words[i, : filled[i]].astype("<u2").tobytes() for i in range(streams)]
+    filled = end - begin
+    body = [words[a:b].astype("<u2").tobytes() for a, b in zip(begin.tolist(), end.tolist())]
     checksum = zlib.crc32(ids.astype("<u4").tobytes())
     return struct.pack("<QII", len(ids), checksum, streams) + filled.astype("<u4").tobytes() + b"".join(body)
 
@@ -153,41 +177,45 @@ def decode_block(block: bytes) -> np.ndarray:
     filled = np.frombuffer(block, "<u4", streams, 16).astype(np.int64)
     if 16 + 4 * streams + 2 * int(filled.sum()) != len(block):
         raise ValueError("damaged block: wrong length")
-    words = np.concatenate([np.frombuffer(block, "<u2", -1, 16 + 4 * streams), np.zeros(8, np.uint16)]).astype(np.uint64)
+    words = np.concatenate([np.frombuffer(block, "<u2", -1, 16 + 4 * streams), np.zeros(8, np.uint16)]).astype(np.int64)
     read = np.concatenate([[0], np.cumsum(filled)[:-1]])
     ids, model = np.zeros(n_ids, np.int64), _Model(streams)
-    span, ahead = np.full(streams, 1 << 63, np.uint64) - np.uint64(1), np.zeros(streams, np.uint64)
+    span, ahead, spare = np.full(streams, _ALL), np.zeros(streams, np.int64), np.zeros(streams, np.int64)
     if n_ids:
         # 63 bits: three words and the upper 15 bits of a fourth, whose last bit comes with the next.
-        for i in range(4):
-            ahead = (ahead << _U16) | words[read + i]
+        first = [words[read + i] for i in range(4)]
+        ahead = (first[0] << 47) | (first[1] << 31) | (first[2] << 15) | (first[3] >> 1)
+        spare = first[3] & 1
         read += 4
-    spare = ahead & np.uint64(1)
-    ahead >>= np.uint64(1)
+    highest = np.uint64((1 << (_MIX_BITS + _ID_BITS)) - 1)
     for step in range(steps):
         at = _at_step(n_ids, streams, steps, step)
         n = len(at)
-        two, one, first, second = model.predict(n)
-        unit = span[:n] >> np.uint64(_MIX_BITS + _ID_BITS)
-        place = np.minimum(ahead[:n] // np.maximum(unit, np.uint64(1)), np.uint64((1 << (_MIX_BITS + _ID_BITS)) - 1)).astype(np.int64)
-        plain = (1 << _MIX_BITS) - second
-        by_two, by_one = place < first << _ID_BITS, place < second << _ID_BITS
-        inner = np.where(by_one, 0, (place - (second << _ID_BITS)) // plain)
-        own = np.where(by_two, two, np.where(by_one, one, model.look_up(inner))).astype(np.int64)
+        model.predict(n)
+        unit = span[:n] >> (_MIX_BITS + _ID_BITS)
+        place = np.minimum(ahead[:n].view(np.uint64) // unit.view(np.uint64), highest).astype(np.int64)
+        own = np.where(place < model.borders[:, 0].take(model.mix), model.two, model.one)
+        border = model.borders[:, 1].take(model.mix)
+        rest = np.flatnonzero(place >= border)
+        plain = model.plain.take(model.mix[rest] * 3 + 2)
+        own[rest] = model.look_up((place[rest] - border[rest]) // plain)
         if n and own.min() < 0:
             raise ValueError("damaged block: unknown id")
-        start = np.where(by_two, 0, np.where(by_one, first << _ID_BITS, (second << _ID_BITS) + plain * model.start[own]))
-        width = np.where(by_two, first << _ID_BITS, np.where(by_one, (second - first) << _ID_BITS, plain * model.width[own]))
-        ahead[:n] -= unit * start.astype(np.uint64)
-        span[:n] = unit * width.astype(np.uint64)
-        while len(rows := np.flatnonzero(span[:n] < _TOP)):
-            word = words[np.minimum(read[rows], len(words) - 1)]
-            ahead[rows] = (ahead[rows] << _U16) | (spare[rows] << np.uint64(15)) | (word >> np.uint64(1))
-            spare[rows] = word & np.uint64(1)
-            read[rows] += 1
-            span[rows] <<= _U16
+        start, width = model.interval(own)
+        ahead[:n] -= unit * start
+        span[:n] = unit * width
+        rows = np.flatnonzero(span[:n] < _TOP)
+        while len(rows):
+            to = read[rows]
+            word = words.take(to, mode="clip")
+            ahead[rows] = (ahead[rows] << 16) | (spare[rows] << 15) | (word >> 1)
+            spare[rows] = word & 1
+            read[rows] = to + 1
+            left = span[rows] << 16
+            span[rows] = left
+            rows = rows[left < _TOP]
         ids[at] = own
-        model.learn(own, two, one)
+        model.learn(own)
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
         raise ValueError("damaged block: wrong checksum")
     return ids

@@ -31,11 +31,13 @@ from starmart.session import new_run_dir
 
 END_ID = 2
 #: A block is closed once it has this many ids.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 21
 
-_CACHED_WORDS = 120_000
+_CACHED_WORDS = 300_000
 # str.split() also splits at these, which the tokenizer takes for marks.
-_NOT_SPACE = re.compile("[\x1c-\x1f]")
+_NOT_SPACE = "\x1c\x1d\x1e\x1f"
+# Stands between words that are encoded in one call, and how many are.
+_BORDER, _TOGETHER = "\x01", 64
 _WORDS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 
 _STORED = pa.schema(
@@ -52,21 +54,36 @@ class WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
+        self._border = self._ids([_BORDER])[0]
+        if len(self._border) != 1:
+            raise ValueError("the tokenizer needs one id for the character U+0001")
         self._cache: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(c.ids, "<u4") for c in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Add words to the cache.  Many are encoded in one call, since a call costs more than a word."""
+        alone = [w for w in words if _BORDER in w]
+        self._cache.update((w, own.tobytes()) for w, own in zip(alone, self._ids(alone)))
+        words = [w for w in words if _BORDER not in w] if alone else words
+        joined = [" ".join(f"{w} {_BORDER}" for w in words[i : i + _TOGETHER]) for i in range(0, len(words), _TOGETHER)]
+        if joined:
+            flat = np.concatenate(self._ids(joined))
+            ends, packed = (4 * np.flatnonzero(flat == self._border)).tolist(), flat.tobytes()
+            self._cache.update((w, packed[a:b]) for w, a, b in zip(words, [0, *(e + 4 for e in ends)], ends))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as packed 32-bit integers."""
-        words = [_WORDS.findall(t) if _NOT_SPACE.search(t) else t.split() for t in texts]
+        words = [_WORDS.findall(t) if any(c in t for c in _NOT_SPACE) else t.split() for t in texts]
         if len(self._cache) > _CACHED_WORDS:  # words that are still in use come back from the older half
             self._older, self._cache = self._cache, {}
         new = set().union(*words).difference(self._cache)
         self._cache.update({w: self._older[w] for w in new.intersection(self._older)})
         new = list(new.difference(self._older))
         for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            coded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._cache.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(some, coded))
+            self._learn(new[at : at + 4096])
         return [b"".join(map(self._cache.__getitem__, own)) for own in words]
 
 
