@@ -23,7 +23,7 @@ import numpy as np
 #: Ids must be below this.
 ALPHABET = 1 << 16
 
-_MAX_STREAMS = 8192
+_MAX_STREAMS = 4096
 _IDS_PER_STREAM = 128
 _MIX_BITS, _ID_BITS = 12, 20
 _CONTEXTS = 1 << 18

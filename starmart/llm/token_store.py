@@ -31,9 +31,9 @@ from starmart.session import new_run_dir
 
 END_ID = 2
 #: A block is closed once it has this many ids.
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 20
 
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 100_000
 # str.split() also splits at these, which the tokenizer takes for marks.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 # Stands between words that are encoded in one call, and how many are.
