@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -87,9 +88,15 @@ class WordEncoder:
         return [b"".join(map(self._cache.__getitem__, own)) for own in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker: each new one would leave memory behind."""
+    return WordEncoder(definition)
+
+
 def _writer(definition: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(definition), np.array([END_ID], "<u4").tobytes()
+        encoder, end = _encoder(definition), np.array([END_ID], "<u4").tobytes()
         part, start = TaskContext.get().partitionId(), 0
         doc_ids, lengths, ids = [], [], bytearray()
 
