@@ -9,7 +9,8 @@ tree, a few lists at a time.
 Each component x counts as ``floor(256 * x)``.  Vectors that are null or hold
 a null or non-finite component, and rows without an id, take no part; shorter
 vectors count as padded with zeros.  A vector is never a neighbour of its own
-id.  Ties go to the smaller id.
+id.  Rows that share an id count as one: the best of their scores stands.  Ties
+go to the smaller id.
 """
 
 from __future__ import annotations
@@ -67,6 +68,27 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
 
 
+def _one_for_each_id(scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores with one column for each distinct id, the highest of its columns."""
+    order = np.argsort(ids, kind="stable")
+    first = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+    if len(first) == len(ids):
+        return scores, ids
+    return np.maximum.reduceat(scores[:, order], first, axis=1), ids[order[first]]
+
+
+def _merge(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``k`` best places of several lists; an id that several lists hold takes one place."""
+    for _ in range(2):
+        order = np.lexsort((ids, -scores), axis=1)
+        scores, ids = np.take_along_axis(scores, order, axis=1), np.take_along_axis(ids, order, axis=1)
+        again = np.tril(ids[:, :, None] == ids[:, None, :], -1).any(axis=2) & (scores > _NONE)
+        if not again.any():
+            break
+        scores, ids = np.where(again, _NONE, scores), np.where(again, _LARGEST, ids)
+    return scores[:, :k], ids[:, :k]
+
+
 def _searcher(block, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         query_ids, queries = block.value
@@ -80,10 +102,8 @@ def _searcher(block, k: int):
                     rows = slice(q, q + _QUERY_TILE)
                     own = _product(queries[rows], vectors)
                     own[query_ids[rows, None] == ids] = _NONE
-                    top, top_ids = _best(own, ids, k)
-                    both = np.hstack([scores[rows], top]), np.hstack([found[rows], top_ids])
-                    order = np.lexsort((both[1], -both[0]), axis=1)[:, :k]
-                    scores[rows], found[rows] = (np.take_along_axis(x, order, axis=1) for x in both)
+                    top, top_ids = _best(*_one_for_each_id(own, ids), k)
+                    scores[rows], found[rows] = _merge(np.hstack([scores[rows], top]), np.hstack([found[rows], top_ids]), k)
         real = scores > _NONE
         if real.any():
             lists = pa.StructArray.from_arrays([pa.array(-scores[real]), pa.array(found[real])], ["lowness", "vec_id"])
@@ -94,12 +114,19 @@ def _searcher(block, k: int):
     return search
 
 
+def _first_of_each_id(lists: Column, k: int) -> Column:
+    """The ``k`` best entries of several lists, one for each id."""
+    ordered = F.array_sort(F.flatten(lists))
+    full = lambda kept, b: (F.size(kept) >= k) | F.exists(kept, lambda x: x["vec_id"] == b["vec_id"])
+    return F.aggregate(ordered, F.slice(ordered, 1, 0), lambda kept, b: F.when(full(kept, b), kept).otherwise(F.concat(kept, F.array(b))))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """The ``k`` best neighbours of each row that ``is_query`` selects: query_id, rank, vec_id, score."""
     spark = vectors.sparkSession
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = vectors.where(F.col(vec_id).isNotNull() & F.col(vector).isNotNull() & ~bad)
-    asked = sound.where(is_query).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"))
+    asked = sound.where(is_query).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v")).distinct()
     rows = sound.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("v"))
     n_passes = max(1, -(-asked.count() // QUERIES_PER_PASS))
     lists = None
@@ -109,13 +136,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
         queries = _matrix(block["v"].combine_chunks()) if len(ids) else np.zeros((0, 0))
         own = rows.mapInArrow(_searcher(spark.sparkContext.broadcast((ids, queries)), k), _LISTS)
         lists = own if lists is None else lists.unionByName(own)
-    n_lists = vectors.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0
-    while True:
-        merged = F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, k).alias("best")
+    n_tasks = 1 + (vectors.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0] or 0)
+    merged = _first_of_each_id(F.collect_list("best"), k).alias("best")
+    # Tasks are numbered on from pass to pass.
+    n_lists = n_passes * n_tasks
+    while n_lists > _FAN_IN:
         lists = lists.groupBy("query_id", F.floor(F.col("task") / _FAN_IN).alias("task")).agg(merged)
-        if n_lists < _FAN_IN:
-            break
-        n_lists //= _FAN_IN
+        n_lists = -(-n_lists // _FAN_IN)
+    # The last level takes all lists of a query, whatever their numbers.
+    lists = lists.groupBy("query_id").agg(merged)
     found = lists.select("query_id", F.posexplode("best").alias("place", "b"))
     return found.select("query_id", (F.col("place") + 1).alias("rank"), "b.vec_id", (-F.col("b.lowness")).alias("score"))
 

@@ -91,6 +91,19 @@ def test_neighbours_equal_brute_force(spark):
     assert vector_search.nearest(df.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_neighbours_of_repeated_ids_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERIES_PER_PASS", 3)
+    draw = np.random.default_rng(10)
+    vectors = {i: draw.integers(-9, 9, 4).tolist() for i in range(200)}
+    rows = [(i, [float(x) for x in v]) for i, v in vectors.items()]
+    df = spark.createDataFrame([*rows, *rows[::2], *rows[::4]], "vec_id long, embedding array<float>").repartition(10)
+    want = []
+    for q in range(0, 200, 20):
+        scored = sorted((-(2**16) * sum(a * b for a, b in zip(vectors[q], v)), i) for i, v in vectors.items() if i != q)
+        want += [(q, rank + 1, i, -low) for rank, (low, i) in enumerate(scored[:5])]
+    assert sorted(map(tuple, vector_search.nearest(df, F.col("vec_id") % 20 == 0).collect())) == sorted(want)
+
+
 def test_hilbert_curve_steps_to_neighbouring_cells():
     side = range(16)
     at = {hilbert.curve_index((a, b, c)): (a, b, c) for a in side for b in side for c in side}
