@@ -5,9 +5,10 @@ with numbers, names (a capitalised word inside a sentence) and units replaced
 by a placeholder of their type.  Windows of a few template words are hashed
 and joined to the windows of the benchmark items, so a question that was only
 given new figures or people still matches.  What the placeholders stand for is
-then compared along each match: one value of the item must always turn into
+then compared along each match: one value of the item should always turn into
 one value of the document, as it does when a question is re-parameterised and
-seldom does by chance.
+seldom does by chance.  Where a few values break that rule, the windows without
+them still count, and so do windows whose values are all unchanged.
 
 Documents are filtered on the executors by a bitmap of the benchmark's window
 hashes, whose size is fixed however large the benchmark is; only windows that
@@ -18,6 +19,7 @@ or id match nothing.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -124,6 +126,36 @@ def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text",
 _ARROW_WINDOWS = pa.list_(pa.struct([("hash", pa.int64()), ("position", pa.int32()), ("slots", pa.list_(pa.int64()))]))
 
 
+def _partners(votes: Counter) -> set[tuple[int, int]]:
+    """Pairs of an item's and a document's value that are each other's most frequent partner."""
+    of_item: dict[int, tuple] = {}
+    of_doc: dict[int, tuple] = {}
+    for (a, b), n in votes.items():
+        rank = (n, a == b, a, b)
+        of_item[a], of_doc[b] = max(of_item.get(a, rank), rank), max(of_doc.get(b, rank), rank)
+    return {(a, b) for _, _, a, b in of_item.values() if of_doc[b][2] == a}
+
+
+def judge_passage(windows: list, n_windows: int, min_windows: int = MIN_WINDOWS) -> tuple[int, int] | None:
+    """Number of an item's windows that a passage holds and of placeholders it changes; None if too few fit.
+
+    ``windows`` has the position, the item's values and the document's values
+    of each window that matches.
+    """
+    need = min(min_windows, n_windows)
+    pairs = [(at, {(a, b) for a, b in zip(own, other) if a or b}) for at, own, other in windows]
+    votes = Counter(pair for _, own in pairs for pair in own)
+    exact = {at for at, own in pairs if all(a == b for a, b in own)}
+    # One value for each of the item's values: every window fits.
+    steady = len({a for a, _ in votes}) == len(votes)
+    allowed = votes.keys() if steady else _partners(votes)
+    fitting = {at for at, own in pairs if own <= allowed}
+    if len(exact) < need and len(fitting) < need:
+        return None
+    changed = {at + i for at, own, other in windows for i, (a, b) in enumerate(zip(own, other)) if a != b}
+    return len(exact | fitting), len(changed)
+
+
 def leaked_items(
     docs: DataFrame,
     items: DataFrame,
@@ -137,7 +169,7 @@ def leaked_items(
     """One row per document and benchmark item that it holds.
 
     Columns: doc_id, item_id, n_windows (distinct windows of the item that
-    match), coverage (their share of the item's windows) and changed_slots
+    fit), coverage (their share of the item's windows) and changed_slots
     (placeholders whose value differs from the item's; 0: an exact passage).
     """
     item_side = item_windows(items, item_id, item_text, window).checkpoint()
@@ -172,18 +204,16 @@ def leaked_items(
     matched = probe.join(item_side, "hash").where(F.size("slots") == F.size("doc_slots"))
     # Windows of one passage lie at one distance between document and item.
     passage = ["doc_id", "item_id", "n_windows", (F.col("at") - F.col("position")).alias("shift")]
-    pair = F.explode(F.arrays_zip(F.col("slots").alias("item_value"), F.col("doc_slots").alias("doc_value"), F.sequence("position", F.col("position") + F.size("slots") - 1).alias("place")))
-    pairs = matched.select(*passage, "position", pair.alias("p")).where("p.item_value != 0 or p.doc_value != 0")
-    names = ["doc_id", "item_id", "shift"]
-    mapped = pairs.groupBy(*names, "p.item_value").agg(
-        F.count_distinct("p.doc_value").alias("n_values"),
-        F.count_distinct(F.when(F.col("p.item_value") != F.col("p.doc_value"), F.col("p.place"))).alias("n_changed"),
-    )
-    slots = mapped.groupBy(*names).agg(F.max("n_values").alias("n_values"), F.sum("n_changed").alias("changed_slots"))
-    runs = matched.groupBy("doc_id", "item_id", "n_windows", passage[-1]).agg(F.count_distinct("position").alias("n_matched"))
-    found = runs.join(slots, names, "left").where(F.coalesce("n_values", F.lit(1)) == 1)
-    found = found.where(F.col("n_matched") >= F.least(F.lit(min_windows), "n_windows"))
-    best = F.max(F.struct("n_matched", (-F.coalesce("changed_slots", F.lit(0))).alias("same"))).alias("best")
+    runs = matched.groupBy(*passage).agg(F.collect_set(F.struct("position", "slots", "doc_slots")).alias("windows"))
+    enough = F.size(F.array_distinct("windows.position")) >= F.least(F.lit(min_windows), "n_windows")
+
+    @F.udf("n_matched int, changed_slots int")
+    def judged(windows, n_windows):
+        return judge_passage(windows, n_windows, min_windows)
+
+    found = runs.where(enough).select("doc_id", "item_id", "n_windows", judged("windows", "n_windows").alias("judged"))
+    found = found.where(F.col("judged").isNotNull()).select("doc_id", "item_id", "n_windows", "judged.*")
+    best = F.max(F.struct("n_matched", (-F.col("changed_slots")).alias("same"))).alias("best")
     return found.groupBy("doc_id", "item_id", "n_windows").agg(best).select(
         "doc_id",
         "item_id",

@@ -76,6 +76,16 @@ def test_leaks_are_found_also_with_other_figures_and_names(spark):
     assert decontamination.leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_one_deviating_figure_does_not_hide_a_leak(spark):
+    # An invented question with one figure in two places.
+    item = "A farmer plants 2 long rows of beans behind the old barn, waters them every evening until the harvest begins, and then sells 2 full baskets at the market near the river."
+    apart = item.replace("2 long", "7 long").replace("2 full", "9 full")
+    docs = spark.createDataFrame([(1, item.replace("2 full", "3 full")), (2, apart), (3, "Nothing of it.")], "doc_id long, text string")
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = {r["doc_id"]: r["changed_slots"] for r in decontamination.leaked_items(docs, items).collect()}
+    assert found == {1: 1, 2: 2}
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = {i: np.round(draw.normal(size=6), 1).tolist() for i in range(300)}  # rounded: many ties
