@@ -10,6 +10,11 @@ one value of the document, as it does when a question is re-parameterised and
 seldom does by chance.  Where a few values break that rule, the windows without
 them still count, and so do windows whose values are all unchanged.
 
+Windows of the plain lower-case words are hashed too, so that verbatim copies
+are found whatever the item is made of: a window in which placeholders are the
+majority says too little as a template, and a capitalised word can be a name in
+the document but open a sentence in the item.
+
 Documents are filtered on the executors by a bitmap of the benchmark's window
 hashes, whose size is fixed however large the benchmark is; only windows that
 pass it reach the join.  Null and empty texts match nothing; items with fewer
@@ -53,11 +58,16 @@ _DIGIT[48:58] = _CAPITAL[65:91] = _SMALL[97:123] = True
 
 @dataclass
 class Template:
-    """Template words of several texts, as hashes; ``values`` has what a placeholder stands for, else 0."""
+    """Template words of several texts, as hashes.
+
+    ``values`` has what a placeholder stands for, else 0; ``plain`` has the
+    words themselves.
+    """
 
     words: np.ndarray
     values: np.ndarray
     first: np.ndarray
+    plain: np.ndarray
 
 
 def template(texts: list[str]) -> Template:
@@ -65,7 +75,7 @@ def template(texts: list[str]) -> Template:
     buffer, starts, ends = found.buffer, found.starts, found.ends
     words, values = found.hashes.copy(), np.zeros(len(starts), np.uint64)
     if not len(starts):
-        return Template(words, values, found.first)
+        return Template(words, values, found.first, found.hashes)
     stops = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[buffer], dtype=np.int64)])
     opens = np.ones(len(starts), bool)
     opens[1:] = stops[starts[1:]] > stops[ends[:-1]]
@@ -78,7 +88,7 @@ def template(texts: list[str]) -> Template:
     for placeholder, at in kinds:
         values[at] = found.hashes[at]
         words[at] = placeholder
-    return Template(words, values, found.first)
+    return Template(words, values, found.first, found.hashes)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
@@ -94,18 +104,24 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return np.where(2 * slots > size, np.uint64(0), mix(out))
 
 
-_WINDOW_TYPE = "array<struct<hash:long,position:int,slots:array<long>>>"
+def _both_hashes(made: Template, size: int) -> list[tuple[bool, np.ndarray]]:
+    """Hashes of the template windows, then of the plain ones where they differ (elsewhere 0)."""
+    of_template, of_plain = window_hashes(made.words, size), window_hashes(made.plain, size)
+    return [(False, of_template), (True, np.where(of_plain == of_template, np.uint64(0), of_plain))]
+
+
+_WINDOW_TYPE = "array<struct<hash:long,position:int,plain:boolean,slots:array<long>>>"
 
 
-def _windows_of(made: Template, at: np.ndarray, hashes: np.ndarray, size: int, begin: int) -> list[dict]:
+def _windows_of(made: Template, at: np.ndarray, hashes: np.ndarray, plain: bool, size: int, begin: int) -> list[dict]:
     return [
-        {"hash": h, "position": p - begin, "slots": made.values[p : p + size].view(np.int64).tolist()}
+        {"hash": h, "position": p - begin, "plain": plain, "slots": [0] * size if plain else made.values[p : p + size].view(np.int64).tolist()}
         for p, h in zip(at.tolist(), hashes[at].view(np.int64).tolist())
     ]
 
 
 def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """The template windows of every item: item_id, n_windows, size, hash, position, slots."""
+    """The windows of every item: item_id, n_windows, n_templates, size, hash, position, plain, slots."""
 
     @F.arrow_udf(f"struct<size:int,windows:{_WINDOW_TYPE}>")
     def cut(texts: pa.Array) -> pa.Array:
@@ -114,16 +130,19 @@ def item_windows(items: DataFrame, item_id: str = "item_id", text: str = "text",
             made = template(group)
             for begin, end in zip(made.first[:-1], made.first[1:]):
                 size = int(min(window, end - begin))
-                hashes = window_hashes(made.words[begin:end], size) if size else np.zeros(0, np.uint64)
-                own = Template(made.words[begin:end], made.values[begin:end], made.first)
-                out.append({"size": size, "windows": _windows_of(own, np.flatnonzero(hashes), hashes, size, 0)})
+                own = Template(made.words[begin:end], made.values[begin:end], made.first, made.plain[begin:end])
+                both = _both_hashes(own, size) if size else []
+                windows = [w for plain, hashes in both for w in _windows_of(own, np.flatnonzero(hashes), hashes, plain, size, 0)]
+                out.append({"size": size, "windows": windows})
         return pa.array(out, pa.struct([("size", pa.int32()), ("windows", _ARROW_WINDOWS)]))
 
     made = items.where(F.col(item_id).isNotNull()).select(F.col(item_id).alias("item_id"), cut(text).alias("cut"))
-    return made.select("item_id", F.size("cut.windows").alias("n_windows"), "cut.size", F.inline("cut.windows"))
+    n_windows = F.size(F.array_distinct("cut.windows.position")).alias("n_windows")
+    n_templates = F.size(F.filter("cut.windows", lambda w: ~w["plain"])).alias("n_templates")
+    return made.select("item_id", n_windows, n_templates, "cut.size", F.inline("cut.windows"))
 
 
-_ARROW_WINDOWS = pa.list_(pa.struct([("hash", pa.int64()), ("position", pa.int32()), ("slots", pa.list_(pa.int64()))]))
+_ARROW_WINDOWS = pa.list_(pa.struct([("hash", pa.int64()), ("position", pa.int32()), ("plain", pa.bool_()), ("slots", pa.list_(pa.int64()))]))
 
 
 def _partners(votes: Counter) -> set[tuple[int, int]]:
@@ -136,23 +155,23 @@ def _partners(votes: Counter) -> set[tuple[int, int]]:
     return {(a, b) for _, _, a, b in of_item.values() if of_doc[b][2] == a}
 
 
-def judge_passage(windows: list, n_windows: int, min_windows: int = MIN_WINDOWS) -> tuple[int, int] | None:
+def judge_passage(windows: list, n_windows: int, n_templates: int, min_windows: int = MIN_WINDOWS) -> tuple[int, int] | None:
     """Number of an item's windows that a passage holds and of placeholders it changes; None if too few fit.
 
-    ``windows`` has the position, the item's values and the document's values
-    of each window that matches.
+    ``windows`` has each window that matches: its position, whether it is one
+    of plain words, the item's values and the document's values.  Of the item's
+    ``n_windows`` positions, ``n_templates`` have a template window.
     """
-    need = min(min_windows, n_windows)
-    pairs = [(at, {(a, b) for a, b in zip(own, other) if a or b}) for at, own, other in windows]
-    votes = Counter(pair for _, own in pairs for pair in own)
-    exact = {at for at, own in pairs if all(a == b for a, b in own)}
+    pairs = [(at, plain, {(a, b) for a, b in zip(own, other) if a or b}) for at, plain, own, other in windows]
+    votes = Counter(pair for _, _, own in pairs for pair in own)
+    exact = {at for at, _, own in pairs if all(a == b for a, b in own)}
     # One value for each of the item's values: every window fits.
     steady = len({a for a, _ in votes}) == len(votes)
     allowed = votes.keys() if steady else _partners(votes)
-    fitting = {at for at, own in pairs if own <= allowed}
-    if len(exact) < need and len(fitting) < need:
+    fitting = {at for at, plain, own in pairs if not plain and own <= allowed}
+    if len(exact) < min(min_windows, n_windows) and len(fitting) < max(1, min(min_windows, n_templates)):
         return None
-    changed = {at + i for at, own, other in windows for i, (a, b) in enumerate(zip(own, other)) if a != b}
+    changed = {at + i for at, _, own, other in windows for i, (a, b) in enumerate(zip(own, other)) if a != b}
     return len(exact | fitting), len(changed)
 
 
@@ -188,30 +207,30 @@ def leaked_items(
         for group in groups(texts):
             made, own = template(group), [[] for _ in group]
             for size in sizes:
-                hashes = window_hashes(made.words, size)
-                at = (hashes >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)
-                hit = np.flatnonzero((known[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 & (hashes != 0))
-                text_of = np.searchsorted(made.first, hit, "right") - 1
-                whole = hit + size <= made.first[text_of + 1]  # not over the end of a text
-                for i in np.flatnonzero(np.bincount(text_of[whole], minlength=len(group))):
-                    own[i] += _windows_of(made, hit[whole & (text_of == i)], hashes, size, int(made.first[i]))
+                for plain, hashes in _both_hashes(made, size):
+                    at = (hashes >> np.uint64(64 - _BITMAP_BITS)).astype(np.int64)
+                    hit = np.flatnonzero((known[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 & (hashes != 0))
+                    text_of = np.searchsorted(made.first, hit, "right") - 1
+                    whole = hit + size <= made.first[text_of + 1]  # not over the end of a text
+                    for i in np.flatnonzero(np.bincount(text_of[whole], minlength=len(group))):
+                        own[i] += _windows_of(made, hit[whole & (text_of == i)], hashes, plain, size, int(made.first[i]))
             out += own
         return pa.array(out, _ARROW_WINDOWS)
 
     probe = docs.select(F.col(doc_id).alias("doc_id"), candidates(text).alias("windows"))
-    probe = probe.where(F.size("windows") > 0).select("doc_id", F.inline("windows"))
+    probe = probe.where(F.size("windows") > 0).select("doc_id", F.inline("windows")).drop("plain")
     probe = probe.withColumnsRenamed({"position": "at", "slots": "doc_slots"})
     matched = probe.join(item_side, "hash").where(F.size("slots") == F.size("doc_slots"))
     # Windows of one passage lie at one distance between document and item.
-    passage = ["doc_id", "item_id", "n_windows", (F.col("at") - F.col("position")).alias("shift")]
-    runs = matched.groupBy(*passage).agg(F.collect_set(F.struct("position", "slots", "doc_slots")).alias("windows"))
-    enough = F.size(F.array_distinct("windows.position")) >= F.least(F.lit(min_windows), "n_windows")
+    passage = ["doc_id", "item_id", "n_windows", "n_templates", (F.col("at") - F.col("position")).alias("shift")]
+    runs = matched.groupBy(*passage).agg(F.collect_set(F.struct("position", "plain", "slots", "doc_slots")).alias("windows"))
+    enough = F.size(F.array_distinct("windows.position")) >= F.least(F.lit(min_windows), "n_windows", F.greatest(F.lit(1), "n_templates"))
 
     @F.udf("n_matched int, changed_slots int")
-    def judged(windows, n_windows):
-        return judge_passage(windows, n_windows, min_windows)
+    def judged(windows, n_windows, n_templates):
+        return judge_passage(windows, n_windows, n_templates, min_windows)
 
-    found = runs.where(enough).select("doc_id", "item_id", "n_windows", judged("windows", "n_windows").alias("judged"))
+    found = runs.where(enough).select("doc_id", "item_id", "n_windows", judged("windows", "n_windows", "n_templates").alias("judged"))
     found = found.where(F.col("judged").isNotNull()).select("doc_id", "item_id", "n_windows", "judged.*")
     best = F.max(F.struct("n_matched", (-F.col("changed_slots")).alias("same"))).alias("best")
     return found.groupBy("doc_id", "item_id", "n_windows").agg(best).select(

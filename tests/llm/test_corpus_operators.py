@@ -86,6 +86,16 @@ def test_one_deviating_figure_does_not_hide_a_leak(spark):
     assert found == {1: 1, 2: 2}
 
 
+def test_verbatim_copies_of_short_and_numeric_items_are_found(spark):
+    # Invented questions.
+    sums, short = "Evaluate 12 + 7 * 3", "What is the best way to keep bread fresh for long?"
+    rows = [(1, f"Now do this. {sums} and go on"), (2, f"they ask (a) {short} and more"), (3, "Evaluate 12 + 8 * 3 of it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(10, sums), (11, short)], "item_id long, text string")
+    found = decontamination.leaked_items(docs, items).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["coverage"]) for r in found) == [(1, 10, 1.0), (2, 11, 1.0)]
+
+
 def test_neighbours_equal_brute_force(spark):
     draw = np.random.default_rng(8)
     vectors = {i: np.round(draw.normal(size=6), 1).tolist() for i in range(300)}  # rounded: many ties
