@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.texts import groups, read_table
-from starmart.session import checkpoint_dir
+from starmart.session import checkpoint_dir, new_run_dir
 
 BITS = 64
 _SEED = 42
@@ -208,6 +208,13 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def _with_component(distinct: DataFrame, distance: int) -> DataFrame:
+    """``distinct``, a row for each fingerprint, with the least fingerprint of its ``component``."""
+    joined = components(links(distinct, distance))
+    member = distinct.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return member.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
@@ -222,18 +229,28 @@ def near_duplicates(
     printed = fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle)
     printed = printed.select("doc_id", "fingerprint").checkpoint()
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")).checkpoint()
-    joined = components(links(distinct, distance))
-    member = distinct.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    member = member.withColumn("component", F.coalesce("component", "fingerprint"))
+    member = _with_component(distinct, distance)
     least = member.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = member.join(least, "component").select("fingerprint", "component_id")
     return printed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def keep_first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose component holds a smaller id; one row of repeated ids stays."""
-    first = near_duplicates(docs, doc_id, text).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first.withColumnRenamed("doc_id", doc_id), doc_id, "left_semi")
+def keep_first_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", distance: int = 3) -> DataFrame:
+    """One row of each component of ``docs``: the one with the smallest id, or any if none has an id.
+
+    Ids can be missing or repeated, so rows get a key of their own in a stored
+    copy, where it stays the same however often the copy is read.
+    """
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    path = new_run_dir(spark, "keyed-rows")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    rows = stored.select("__row", F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("__row").alias("row"))
+    distinct = fingerprints(rows).groupBy("fingerprint").agg(F.min(order).alias("first")).checkpoint()
+    first = _with_component(distinct, distance).groupBy("component").agg(F.min("first").alias("first"))
+    return stored.join(first.select(F.col("first.row").alias("__row")), "__row", "left_semi").select(docs.columns)
 
 
 def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,11 +45,18 @@ def test_simhash_components_equal_brute_force(spark):
             break
     assert len(found) == len(rows) and len(set(least.values())) < len(rows) - 10
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted((r[0], least[r]) for r in rows)
-    kept = simhash.keep_first_of_each_group(docs).select("doc_id").distinct().collect()
-    assert {r[0] for r in kept} == set(least.values())
+    kept = simhash.keep_first_of_each_group(docs).collect()
+    assert sorted(r["doc_id"] for r in kept) == sorted(set(least.values()))
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_also_without_ids(spark):
+    alone, twice, named = (" ".join(words(random.Random(i), 80)) for i in (20, 21, 22))
+    rows = [(None, alone), (None, twice), (None, twice), (None, named), (5, named), (5, named)]
+    kept = simhash.keep_first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(None, alone), (None, twice), (5, named)], key=repr)
+
+
 def test_thresholds_meet_the_pigeonhole_principle():
     sample = np.random.default_rng(6).integers(0, 2**63, 500, dtype=np.uint64)
     for n in (100, 10**5, 10**9):
