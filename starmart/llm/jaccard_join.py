@@ -46,8 +46,8 @@ _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 
 # Shingle counts are kept in 2**18 places, and sent on in blocks of 2**12.
 _COUNT_BITS, _COUNT_BLOCK = 18, 1 << 12
-# 64-bit words of the sketch of a set.
-_SKETCH_WORDS = 4
+# Bytes of the sketch of a set.
+_SKETCH = 256
 # Members of one list that are compared with one another; those of longer lists are joined unseen.
 _COMPARED = 2048
 # Shingles that one search holds, about.
@@ -111,46 +111,52 @@ def _key(made: np.ndarray, i: int) -> int:
 
 def _profiler(shared):
     """For each text: size, 128-bit key and sketch of its set, and its shingles with the shortest lists."""
-    kind = pa.struct([("n", pa.int64()), ("key1", pa.int64()), ("key2", pa.int64()), ("sketch", pa.list_(pa.int64())), ("rare", pa.list_(pa.int64()))])
+    kind = pa.struct([("n", pa.int64()), ("key1", pa.int64()), ("key2", pa.int64()), ("sketch", pa.binary()), ("rare", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<n:long,key1:long,key2:long,sketch:array<long>,rare:array<long>>")
+    @F.arrow_udf("struct<n:long,key1:long,key2:long,sketch:binary,rare:array<long>>")
     def profile(texts: pa.Array) -> pa.Array:
         counts, rows = shared.value, []
         for group in groups(texts):
             for made in shingle_sets(group):
                 often = counts[made >> np.uint64(64 - _COUNT_BITS)]
                 rare = made[np.lexsort((made, often))[: len(made) - _needed(len(made)) + 1]]
-                bits = np.bincount(made & np.uint64(64 * _SKETCH_WORDS - 1), minlength=64 * _SKETCH_WORDS) & 1
-                rows.append((len(made), _key(made, 0), _key(made, 1), np.packbits(bits.astype(np.uint8)).view(np.int64), rare.view(np.int64)))
+                sketch = np.bincount(made % np.uint64(_SKETCH), minlength=_SKETCH).clip(max=255).astype(np.uint8)
+                rows.append((len(made), _key(made, 0), _key(made, 1), sketch.tobytes(), rare.view(np.int64)))
         columns = list(zip(*rows)) or [()] * len(kind)
         return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind))
 
     return profile
 
 
-def _near(n: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows, the first with the smaller set, that their sizes and sketches allow to be linked.
+def _near(n: np.ndarray, sketches: np.ndarray, a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
+    """Whether sizes and sketches allow rows ``a`` and ``b`` to be linked.
 
-    Each shingle that only one of two sets holds flips one bit of the
-    difference of their sketches, so this has no more bits than such shingles.
+    Sketches count a set's shingles by hash range, so they lie no further
+    apart than the number of shingles that only one of the sets holds.
     """
-    apart = np.bitwise_count(sketches[:, None] ^ sketches[None, :]).sum(axis=2, dtype=np.int64)
-    together = n[:, None] + n[None, :]
-    allowed = (100 + OVERLAP) * apart <= (100 - OVERLAP) * together
-    allowed &= 100 * np.minimum(n[:, None], n) >= OVERLAP * np.maximum(n[:, None], n)
-    return np.nonzero(np.triu(allowed, 1))
+    apart = np.abs(sketches[a].astype(np.int16) - sketches[b]).sum(axis=-1, dtype=np.int64)
+    similar = (100 + OVERLAP) * apart <= (100 - OVERLAP) * (n[a] + n[b])
+    return similar & (100 * np.minimum(n[a], n[b]) >= OVERLAP * np.maximum(n[a], n[b]))
+
+
+def _joined(n: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs of rows, ordered by size, that connect all that near pairs connect."""
+    label = np.arange(len(n))
+    for x in range(len(n) - 1):
+        end = int(np.searchsorted(n, 100 * n[x] // OVERLAP, side="right"))
+        others = x + 1 + np.flatnonzero(label[x + 1 : end] != label[x])
+        for y in others[_near(n, sketches, x, others)].tolist():
+            if label[x] != label[y]:
+                yield x, y
+                label[label == label[y]] = label[x]
 
 
-def _joined(n_nodes: int, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs among ``a, b`` that connect all that these connect."""
-    label, kept = np.arange(n_nodes), []
-    while True:
-        open_pairs = np.flatnonzero(label[a] != label[b])
-        if not len(open_pairs):
-            return kept
-        a, b = a[open_pairs], b[open_pairs]
-        kept.append((int(a[0]), int(b[0])))
-        label[label == label[b[0]]] = label[a[0]]
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows, ordered by shingle, next to another with the same shingle; those at the ends of a batch stay too."""
+    for batch in batches:
+        shingle = batch["shingle"].to_numpy()
+        same = np.concatenate([[True], shingle[1:] == shingle[:-1], [True]])
+        yield batch.filter(pa.array((same[1:] | same[:-1])[: len(shingle)]))
 
 
 def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,11 +170,16 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def finish(table: pa.Table, at_edge: bool) -> None:
         shingle, node, n = (table[c].to_numpy() for c in ("shingle", "node", "n"))
-        sketches = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, _SKETCH_WORDS)
+        sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, _SKETCH)
         starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
         sizes = np.diff(starts, append=len(shingle))
         edges = {0, len(starts) - 1} if at_edge else set()
-        for i in sorted(edges.union(np.flatnonzero(sizes > 1).tolist())):
+        # Most lists have two members; these are compared all at once.
+        twos = starts[sizes == 2]
+        close = twos[_near(n, sketches, twos, twos + 1)]
+        left.extend(node[close].tolist())
+        right.extend(node[close + 1].tolist())
+        for i in sorted(edges.union(np.flatnonzero(sizes > 2).tolist())):
             own = slice(starts[i], starts[i] + sizes[i])
             if i in edges or sizes[i] > _COMPARED:
                 left.extend(node[own][:-1].tolist())
@@ -176,9 +187,9 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if i in edges:
                     ends.append((int(shingle[starts[i]]), int(node[starts[i]])))
             else:
-                pairs = _joined(sizes[i], *_near(n[own], sketches[own]))
-                left.extend(int(node[own][a]) for a, _ in pairs)
-                right.extend(int(node[own][b]) for _, b in pairs)
+                for a, b in _joined(n[own], sketches[own]):
+                    left.append(int(node[starts[i] + a]))
+                    right.append(int(node[starts[i] + b]))
 
     # The last list of a batch waits for the next batch.
     waiting, first = None, True
@@ -206,8 +217,12 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _blocks(sets: DataFrame) -> DataFrame:
     """Blocks of more than one set, outside of which no set has a link: node, component."""
-    listed = sets.select(F.explode("rare").alias("shingle"), "n", "node", "sketch")
-    ordered = listed.repartitionByRange("shingle", "n", "node").sortWithinPartitions("shingle", "n", "node")
+    order = ["shingle", "n", "node"]
+    listed = sets.select(F.explode("rare").alias("shingle"), "n", "node").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Most shingles occur in one document only; sketches are added to the other lists.
+    shared = listed.mapInArrow(_repeated, "shingle long, n long, node long").checkpoint()
+    sketched = shared.join(broadcast_if_small(sets.select("node", "sketch"), 32 * sets.count()), "node")
+    ordered = sketched.select(*order, "sketch").repartitionByRange(*order).sortWithinPartitions(*order)
     found = ordered.mapInArrow(_block_links, "a long, b long, shingle long").checkpoint()
     # Two rows for each partition at most, unless lists are very long.
     pieces = found.where("b is null")
@@ -328,8 +343,7 @@ def _links(docs: DataFrame, sets: DataFrame, blocks: DataFrame) -> DataFrame:
     # The texts are read again for the few documents in blocks, found by id and told apart by their sets.
     wanted = broadcast_if_small(members.select(F.col("least_id").alias("__id")).distinct())
     again = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi").select(_set_reader()("text").alias("s"))
-    again = again.select("s.*").dropDuplicates(["key1", "key2"])
-    searched = members.join(again, ["key1", "key2"]).select("node", "shard", "shingles", F.explode("search").alias("at"))
+    searched = again.select("s.*").join(broadcast_if_small(members), ["key1", "key2"]).select("node", "shard", "shingles", F.explode("search").alias("at"))
     searched = searched.select("node", "shard", "shingles", "at.*")
     return searched.groupBy("block", "i", "j", "apart").applyInArrow(_search, "a long, b long")
 
