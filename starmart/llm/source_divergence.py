@@ -61,9 +61,11 @@ def _share(count: Column | str, words: Column | str, terms: Column | str) -> Col
 
 
 def _distances(table: pa.Table) -> pa.Table:
-    """Distances of all sources in one block of terms, summed over its terms; each row is a source's share of a term.
+    """Distances of all sources in one block, summed over the ``seen`` terms; each row is a source's share of a term.
 
     Rows without a term hold the share that a source gives to terms it lacks.
+    Terms that no source of these tiles uses aren't in the table; each adds
+    the sources' ``gap``.
     """
     sources, source = np.unique(table["source"].to_numpy(zero_copy_only=False).astype(object), return_inverse=True)
     share = table["share"].to_numpy()
@@ -82,19 +84,28 @@ def _distances(table: pa.Table) -> pa.Table:
     prices = np.concatenate([values for values, _ in levels])
     tile = np.zeros(len(sources), np.int64)
     tile[source] = table["tile"].to_numpy()
-    a, b, distance = [], [], []
+    a, b, distance, gap = [], [], [], []
     for i, (start, end) in enumerate(zip(edges, edges[1:])):
         # Counts of at most one block's terms, which 32-bit floats hold exactly.
         joint = (columns[:, start:end].T @ columns[:, start:]).astype(np.int64)
         priced = (joint * np.abs(prices[start:end, None] - prices[start:])).sum(axis=0)
-        own = np.add.reduceat(priced, edges[i:-1] - start)
+        own = np.add.reduceat(priced, edges[i:-1] - start) if len(terms) else np.zeros(len(sources) - i, np.int64)
         for j in range(i + 1, len(sources)):
             if tile[i] != tile[j] or not table["apart"][0].as_py():
                 a.append(sources[i])
                 b.append(sources[j])
                 distance.append(int(own[j - i]))
-    lang = pa.array([table["lang"][0].as_py()] * len(a), pa.string())
-    return pa.table({"lang": lang, "a": pa.array(a, pa.string()), "b": pa.array(b, pa.string()), "value": pa.array(distance, pa.int64())})
+                gap.append(int(abs(base[i] - base[j])))
+    n = len(a)
+    columns = {
+        "lang": pa.array([table["lang"][0].as_py()] * n, pa.string()),
+        "a": pa.array(a, pa.string()),
+        "b": pa.array(b, pa.string()),
+        "value": pa.array(distance, pa.int64()),
+        "seen": pa.array([len(terms)] * n, pa.int64()),
+        "gap": pa.array(gap, pa.int64()),
+    }
+    return pa.table(columns)
 
 
 def _source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
@@ -113,8 +124,11 @@ def _source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     lacking = tiled.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     columns = ["lang", "i", "j", "apart", "block", "source", "tile", "term", "share"]
     rows = used.select(columns).unionByName(lacking.where("terms > 0").select(*columns[:-2], F.lit(None).cast("string").alias("term"), F.col("base").alias("share")))
-    kind = "lang string, a string, b string, value long"
-    summed = rows.groupBy("lang", "i", "j", "apart", "block").applyInArrow(_distances, kind).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
+    kind = "lang string, a string, b string, value long, seen long, gap long"
+    summed = rows.groupBy("lang", "i", "j", "apart", "block").applyInArrow(_distances, kind).groupBy("lang", "a", "b")
+    summed = summed.agg(F.sum("value").alias("value"), F.sum("seen").alias("seen"), F.max("gap").alias("gap"))
+    n_terms = groups.groupBy("lang").agg(F.max("terms").alias("terms"))
+    summed = summed.join(broadcast_if_small(n_terms), "lang").withColumn("value", F.col("value") + (F.col("terms") - F.col("seen")) * F.col("gap"))
     both = summed.select("lang", F.col("a").alias("source"), F.col("b").alias("item"), "value")
     both = both.unionByName(summed.select("lang", F.col("b").alias("source"), F.col("a").alias("item"), "value"))
     # Languages without common terms have no blocks; all their distances are zero.
