@@ -40,16 +40,14 @@ _BLOCK, _TILE = 256, 64
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of each term in each source, and documents with it: lang, source, term, count, documents."""
-    words = docs.select("lang", "source", F.split("text", _NO_LETTERS).alias("words"))
-    lower = lambda word: F.translate(word, _UPPER, _LOWER)
-    once = F.array_distinct(F.transform(F.array_distinct("words"), lower))
+    # Only A-Z get lower case; where all letters are ASCII, Spark's faster function does the same.
+    ascii_only = F.octet_length("text") == F.char_length("text")
+    lower = F.when(ascii_only, F.lower("text")).otherwise(F.translate("text", _UPPER, _LOWER))
+    words = docs.select("lang", "source", F.split(lower, _NO_LETTERS).alias("words"))
     entry = lambda count, documents: lambda w: F.struct(w.alias("term"), F.lit(count).alias("count"), F.lit(documents).alias("documents"))
-    both = F.concat(F.transform("words", entry(1, 0)), F.transform(once, entry(0, 1)))
+    both = F.concat(F.transform("words", entry(1, 0)), F.transform(F.array_distinct("words"), entry(0, 1)))
     found = words.select("lang", "source", F.explode(both).alias("w")).select("lang", "source", "w.*").where("term != ''")
-    sums = [F.sum("count").alias("count"), F.sum("documents").alias("documents")]
-    # Equal spellings are added up first, so fewer words need lower case.
-    spelled = found.groupBy("lang", "source", "term").agg(*sums)
-    return spelled.groupBy("lang", "source", lower(F.col("term")).alias("term")).agg(*sums)
+    return found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents"))
 
 
 def _share(count: Column | str, words: Column | str, terms: Column | str) -> Column:
