@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.records import RECEIVED, SCHOOL_YEAR_KEY, current_records
 from starmart.operators.keys import number_rows
-from starmart.plans.appends import read_if_exists, replace_partitions
+from starmart.plans.appends import replace_partitions
 from starmart.plans.quality_jobs import SCHOOL_YEAR_COLUMNS
 from starmart.session import new_run_dir
 from starmart.sources.tables import read_table
+from starmart.sources.parquet import read_if_exists
 
 SCHOOL, YEAR = SCHOOL_YEAR_KEY
 _NOT_COMPARED = (SCHOOL, YEAR, "NO_ARQUIVO", RECEIVED)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from starmart.operators.keys import number_rows
 from starmart.operators.members import extend_dimensions, max_id
 from starmart.operators.model import conform, dimension_schema, fact_project, lookup_key
-from starmart.plans.appends import read_if_exists
+from starmart.sources.parquet import read_if_exists
 from starmart.spec import SCHOOL_YEAR_STAR, StarSpec
 
 # Rows equal in these columns are exact copies (re-deliveries).
