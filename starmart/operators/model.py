@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -37,8 +37,8 @@ from pyspark.sql.types import (
 )
 
 from starmart.functions.parsing import is_integral, strict_integer
-from starmart.operators.keys import number_members, number_rows
-from starmart.session import broadcast_if_small, checkpoint_dir, single_task_limit
+from starmart.operators.keys import number_rows
+from starmart.session import broadcast_if_small, checkpoint_dir
 from starmart.spec import DimensionSpec, Star, StarSpec
 
 
@@ -215,9 +215,35 @@ def dimension_members(
     return found, counts
 
 
-def _in_order(all_cols: list[str], dim: DimensionSpec) -> bool:
-    positions = [all_cols.index(c) for c in dim.columns]
-    return positions == sorted(positions)
+def _numbered_members(
+    grouped: DataFrame,
+    all_cols: Sequence[str],
+    dimensions: Sequence[DimensionSpec],
+    gids: dict[str, int],
+    counts: dict[str, int],
+    starts: dict[str, int] | None = None,
+) -> dict[str, DataFrame]:
+    """Ids for the members of all dimensions from one distributed numbering.
+
+    Rows are numbered by grouping set, then by the set's own columns; taking
+    off the members of earlier sets leaves each dimension ``1..n``, or from its
+    place in ``starts`` on.
+    """
+    gid = F.col("__gid")
+    order = [gid]
+    for d in dimensions:
+        places = [all_cols.index(c) for c in d.columns]
+        if places != sorted(places):
+            order += [F.when(gid == gids[d.name], F.col(c)).asc_nulls_first() for c in d.columns]
+    # In each set the columns of other sets are NULL, so they don't change its order.
+    order += [F.col(c).asc_nulls_first() for c in all_cols]
+    earlier, shift = 0, F.lit(0)
+    for d in sorted(dimensions, key=lambda d: gids[d.name]):
+        first = starts[d.name] if starts else 1
+        shift = F.when(gid == gids[d.name], F.lit(first - 1 - earlier)).otherwise(shift)
+        earlier += counts[d.name]
+    numbered = number_rows(grouped, order).withColumn("id", (F.col("id") + shift).cast("long"))
+    return {d.name: numbered.where(gid == gids[d.name]).select(*d.columns, "id") for d in dimensions}
 
 
 def build_dimensions(
@@ -233,9 +259,8 @@ def build_dimensions(
     keys will all be NULL), never a partial tuple.  Returns the dimension
     DataFrames (fields in order, then ``id``) and their member counts.
 
-    Dimensions whose measured size fits one task are numbered together by one
-    window partitioned by grouping set and materialised once; larger ones are
-    numbered by the distributed range numbering.
+    All dimensions are numbered together, in one distributed numbering
+    whatever their sizes.
     """
     spark = typed.sparkSession
     available = set(available) if available is not None else set(typed.columns)
@@ -249,25 +274,8 @@ def build_dimensions(
     if not built:
         return dims, sizes
     grouped, all_cols, gids, counts = _grouped_members(typed, built)
-    limit = single_task_limit(spark)
-    together = [d for d in built if counts[d.name] <= limit and _in_order(all_cols, d)]
-    if together:
-        # Within a grouping set the columns of other sets are NULL, so ordering
-        # by every column in turn orders each set by its own fields.
-        w = Window.partitionBy("__gid").orderBy(*[F.col(c).asc_nulls_first() for c in all_cols])
-        numbered = (
-            grouped.where(F.col("__gid").isin([gids[d.name] for d in together]))
-            .withColumn("id", F.row_number().over(w).cast("long"))
-            .checkpoint(eager=True)
-        )
-        for d in together:
-            dims[d.name] = numbered.where(F.col("__gid") == gids[d.name]).select(*d.columns, "id")
-            sizes[d.name] = counts[d.name]
-    for d in built:
-        if d not in together:
-            part = grouped.where(F.col("__gid") == gids[d.name]).select(*d.columns)
-            dims[d.name] = number_members(part, d.columns, n_members=counts[d.name])
-            sizes[d.name] = counts[d.name]
+    dims |= _numbered_members(grouped, all_cols, built, gids, counts)
+    sizes |= {d.name: counts[d.name] for d in built}
     return dims, sizes
 
 

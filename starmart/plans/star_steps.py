@@ -20,7 +20,6 @@ from starmart.operators.model import (
     fact_project,
     lookup_key,
     members,
-    number_members,
     star_fields,
 )
 from starmart.sources.tables import read_table
@@ -42,7 +41,7 @@ def location_members(df: DataFrame) -> DataFrame:
 
 def location_keys(df: DataFrame) -> DataFrame:
     """Location members with dense ids 1..n in ascending tuple order, NULL first."""
-    return number_members(location_members(df), LOCAL.columns)
+    return number_rows(location_members(df), LOCAL.columns)
 
 
 def resolve_dimension_keys(

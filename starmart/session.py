@@ -21,10 +21,6 @@ OUTPUT_DIR_CONF = "spark.starmart.output.dir"
 # ``spark.starmart.broadcast.maxRows``.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-# Largest member count a dimension may have to be numbered with one ordered
-# window (a single task); above it the distributed numbering is used.
-DEFAULT_SINGLE_TASK_ROWS = 2_000_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session; raises if none is set."""
@@ -58,10 +54,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.starmart.broadcast.maxRows", str(DEFAULT_BROADCAST_ROWS)))
 
 
-def single_task_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.starmart.singleTask.maxRows", str(DEFAULT_SINGLE_TASK_ROWS)))
-
-
 def broadcast_if_small(df: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Hint a broadcast only when the side's measured row count is within the limit.
 

@@ -10,8 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import rows_of
-from starmart.operators.keys import key_violations, number_members, number_rows, orphans
-from starmart.operators.model import MissingColumnsError, build_star
+from starmart.operators.keys import key_violations, number_rows, orphans
+from starmart.operators.model import MissingColumnsError, build_dimensions, build_star
 from starmart.plans.refresh import IntegrityError, check_star, publish, read_parquet_star
 from starmart.spec import DimensionSpec, StarSpec
 
@@ -156,15 +156,21 @@ def test_number_rows_matches_row_number_with_a_hot_key(spark):
     assert rows_of(got) == rows_of(want)
 
 
-def test_member_numbering_paths_agree(spark):
+def test_members_are_numbered_in_order_null_first(spark):
     members = spark.createDataFrame([(None,), (3,), (1,), (2,)], "v int").repartition(3)
-    single = rows_of(number_members(members, ["v"], start=10))
-    spark.conf.set("spark.starmart.singleTask.maxRows", "0")
-    try:
-        distributed = rows_of(number_members(members, ["v"], start=10))
-    finally:
-        spark.conf.unset("spark.starmart.singleTask.maxRows")
-    assert single == distributed == sorted([(None, 10), (1, 11), (2, 12), (3, 13)], key=repr)
+    assert rows_of(number_rows(members, ["v"], start=10)) == sorted([(None, 10), (1, 11), (2, 12), (3, 13)], key=repr)
+
+
+def test_dimensions_are_numbered_together_in_their_own_column_order(spark):
+    rows = [(i % 7, i % 5, None if i % 11 == 0 else i % 3) for i in range(400)]
+    typed = spark.createDataFrame(rows, "a int, b int, c int").repartition(5)
+    specs = [DimensionSpec(n, tuple((c, "int") for c in cols)) for n, cols in (("AB", "ab"), ("CA", "ca"), ("B", "b"), ("C", "c"))]
+    dims, sizes = build_dimensions(typed, StarSpec("F", (), tuple(specs)))
+    for d in specs:
+        places = ["abc".index(c) for c in d.columns]
+        members = sorted({tuple(r[i] for i in places) for r in rows}, key=lambda m: [(v is not None, v or 0) for v in m])
+        expected = [(*m, i) for i, m in enumerate(members, start=1)]
+        assert [tuple(r) for r in dims[d.name].orderBy("id").collect()] == expected and sizes[d.name] == len(expected)
 
 
 def test_monotonic_keys_are_unique_and_stable(spark, golden):
