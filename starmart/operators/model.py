@@ -38,7 +38,7 @@ from pyspark.sql.types import (
 
 from starmart.functions.parsing import is_integral, strict_integer
 from starmart.operators.keys import number_rows
-from starmart.session import broadcast_if_small, checkpoint_dir
+from starmart.session import broadcast_if_small, broadcast_limit, checkpoint_dir
 from starmart.spec import DimensionSpec, Star, StarSpec
 
 
@@ -320,10 +320,32 @@ def resolve_keys(
     null_keys: str = "unmatched",
     available: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Look every dimension's id up, in spec order, preserving the row count."""
-    sizes = sizes or {}
+    """Look every dimension's id up, preserving the row count.
+
+    Several dimensions too large to broadcast would each shuffle the fact.
+    Instead their keys are looked up for the distinct combinations of their
+    columns, which are then joined to the fact once.
+    """
+    sizes = dict(sizes or {})
+    available = None if available is None else set(available)
+    present = [d for d in spec.dimensions if available is None or _complete(fact, d, available)]
+    for d in present:
+        if sizes.get(d.name) is None:
+            sizes[d.name] = dims[d.name].count()
+    large = [d for d in present if sizes[d.name] > broadcast_limit(fact.sparkSession)]
+    if len(large) < 2:
+        large = []
     for d in spec.dimensions:
-        fact = lookup_key(fact, dims[d.name], d, sizes.get(d.name), null_keys, available)
+        if d not in large:
+            fact = lookup_key(fact, dims[d.name], d, sizes.get(d.name), null_keys, available)
+    if large:
+        columns = list(dict.fromkeys(c for d in large for c in d.columns))
+        found = fact.select(*columns).distinct()
+        for d in large:
+            found = lookup_key(found, dims[d.name], d, sizes[d.name], null_keys)
+        found = found.select(*[F.col(c).alias(f"__c_{c}") for c in columns], *[d.key_column for d in large])
+        same = [fact[c].eqNullSafe(found[f"__c_{c}"]) for c in columns]
+        fact = fact.join(found, same, "left").drop(*[f"__c_{c}" for c in columns])
     return fact
 
 

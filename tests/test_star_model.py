@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from starmart.operators.keys import key_violations, number_rows, orphans
-from starmart.operators.model import MissingColumnsError, build_dimensions, build_star
+from starmart.operators.model import MissingColumnsError, build_dimensions, build_star, resolve_keys
 from starmart.plans.refresh import IntegrityError, check_star, publish, read_parquet_star
 from starmart.spec import DimensionSpec, StarSpec
 
@@ -173,6 +174,30 @@ def test_dimensions_are_numbered_together_in_their_own_column_order(spark):
         assert [tuple(r) for r in dims[d.name].orderBy("id").collect()] == expected and sizes[d.name] == len(expected)
 
 
+def test_large_dimensions_shuffle_the_fact_once(spark, capsys):
+    rows = [(i, i % 7, i % 5, None if i % 11 == 0 else i % 3) for i in range(600)]
+    typed = spark.createDataFrame(rows, "m int, a int, b int, c int")
+    specs = tuple(DimensionSpec(n, tuple((c, "int") for c in cols)) for n, cols in (("AB", "ab"), ("BC", "bc"), ("C", "c")))
+    spec = StarSpec("F", (("m", "int"),), specs)
+    dims, sizes = build_dimensions(typed, spec)
+    for null_keys in ("unmatched", "match"):
+        expected = rows_of(resolve_keys(typed, dims, spec, sizes, null_keys).select("m", *spec.key_columns))
+        # No side may be broadcast, as if all dimensions were large.
+        for name, value in (("spark.starmart.broadcast.maxRows", "0"), ("spark.sql.autoBroadcastJoinThreshold", "-1")):
+            spark.conf.set(name, value)
+        try:
+            resolved = resolve_keys(typed, dims, spec, sizes, null_keys).select("m", *spec.key_columns)
+            capsys.readouterr()
+            resolved.explain("formatted")  # before it runs, which would add the adapted plan
+            nodes = capsys.readouterr().out.split("\n\n")
+            assert rows_of(resolved) == expected
+        finally:
+            spark.conf.unset("spark.starmart.broadcast.maxRows")
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        exchanges = [n for n in nodes if re.match(r"\(\d+\) Exchange", n.strip())]
+        assert sum("m#" in n for n in exchanges) == 1 and len(exchanges) > 1
+
+
 def test_monotonic_keys_are_unique_and_stable(spark, golden):
     from starmart.operators.keys import with_key
 
