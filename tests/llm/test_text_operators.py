@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -161,5 +163,49 @@ def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_close_licences_are_told_apart():
+    gpl = "This program is free software; you can redistribute it and/or\n * modify it under the terms of the GNU {}General Public License\n * as published by the Free Software Foundation; either version {}\n * of the License, or (at your option) any later version."
+    bsd = licenses._BSD.replace("1.", "*").replace("2.", "*")
+    stated = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        gpl.format("", 2): "GPL-2.0",
+        gpl.format("", 3): "GPL-3.0",
+        gpl.format("Lesser ", "3"): "LGPL-3.0",
+        gpl.format("Lesser ", "2.1"): "LGPL-2.1",
+        gpl.format("Affero ", 3): "AGPL-3.0",
+        gpl.format("", 1): None,
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+        "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY 2.0.": None,
+        "Copyright (c) 2021 A. Author\n\n" + licenses._BSD + licenses._BSD_WARRANTY: "BSD-2-Clause",
+        "Copyright (c) 2021 A. Author\n\n" + licenses._BSD + licenses._BSD_NAMES + licenses._BSD_WARRANTY: "BSD-3-Clause",
+        bsd + licenses._BSD_WARRANTY: "BSD-2-Clause",
+        bsd.split(":")[0]: None,
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": "ISC",
+        "CC0 1.0 Universal: this work is dedicated to the public domain.": "CC0-1.0",
+        "Three plain words about a licence, and 2 more.": None,
+    }
+    found = licenses.match_notices(list(stated))
+    assert {text: m and m[0] for text, m in zip(stated, found)} == stated
+
+
+def test_cosines_equal_a_plain_computation():
+    words = lambda text: Counter(re.findall(r"[a-z0-9]+", text.lower()))
+    notices = [(name, words(text)) for name, text in licenses.NOTICES]
+    weight = lambda w: math.log((1 + len(notices)) / (1 + sum(w in n for _, n in notices))) + 1
+    length = lambda c: math.sqrt(sum((k * weight(w)) ** 2 for w, k in c.items()))
+    for text in [t for _, t in licenses.NOTICES] + ["Released under the new MIT License today", "Licensed under the Apache License, Version 2.0, by us"]:
+        best = 0.0
+        for part in {text, *text.split("\n")}:
+            held = words(part)
+            for (_, n), (_, notice) in zip(notices, licenses.NOTICES):
+                heeded = [w for w in licenses.TELLING if "\n" not in notice or not w.isdigit()]
+                if held and [w in held for w in heeded] == [w in n for w in heeded]:
+                    best = max(best, sum(k * n[w] * weight(w) ** 2 for w, k in held.items()) / length(held) / length(n))
+        found = licenses.match_notices([text])[0]
+        assert found is not None and abs(found[1] - best) < 1e-9, text
+
+
 def test_vocabulary_folder_comes_from_the_environment():
     assert tokenizer_file("x") == os.path.join(os.environ["TOKENIZER_DIR"], "x")
