@@ -178,7 +178,7 @@ def file_licenses(files: DataFrame, path: str = "path", text: str = "text") -> D
     checkpoint_dir(files.sparkSession)
     # Stored without the texts, which are read once.
     named = files.withColumn("__stated", _stated(F.col(text))).select(*kept, "__stated").withColumn("__dir", _directory(F.col(path))).checkpoint()
-    is_licence_file = F.lower(F.regexp_extract(F.col(path), "[^/]*$", 0)).rlike(r"^(license|licence|copying|notice)([.\-_].*)?$")
+    is_licence_file = F.regexp_extract(F.col(path), "[^/]*$", 0).rlike(r"(?i)^(license|licence|copying|notice)([.\-_].*)?$")
     ranked = F.struct((-F.col("__stated.cosine")).alias("lowness"), F.col(path).alias("stated_in"), "__stated.license")
     best = F.min(ranked)
     holders = named.where(is_licence_file & F.col("__stated").isNotNull()).groupBy(F.col("__dir").alias("holder")).agg(best.alias("held"))

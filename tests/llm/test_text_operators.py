@@ -204,7 +204,7 @@ def test_cosines_equal_a_plain_computation():
                 if held and [w in held for w in heeded] == [w in n for w in heeded]:
                     best = max(best, sum(k * n[w] * weight(w) ** 2 for w, k in held.items()) / length(held) / length(n))
         found = licenses.match_notices([text])[0]
-        assert found is not None and abs(found[1] - best) < 1e-9, text
+        assert abs((found[1] if found else 0) - (best if best >= licenses.MIN_COSINE else 0)) < 1e-9, text
 
 
 def test_vocabulary_folder_comes_from_the_environment():
