@@ -11,6 +11,7 @@ its partition plus the row count of all earlier partitions.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate
 from typing import Sequence
 
@@ -110,6 +111,24 @@ def key_violations(df: DataFrame, cols: Sequence[str], count_col: str = "n_rows"
     )
 
 
+def id_bitmaps(ids: DataFrame, by: Sequence[str], id_col: str = "id") -> DataFrame:
+    """The ids of each group as exact bitmaps: ``by``, id_range and bits.
+
+    One row holds 32,768 neighbouring ids in 4 KiB, so dense ids shrink to a
+    bit each.  Each task builds its bitmaps before anything is shuffled.
+    """
+    known = ids.where(F.col(id_col).isNotNull())
+    return known.groupBy(*by, F.bitmap_bucket_number(id_col).alias("id_range")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(id_col)).alias("bits")
+    )
+
+
+def _has_bit(bits: Column, position: Column) -> Column:
+    """Whether a bitmap has the bit that ``bitmap_bit_position`` gives for an id."""
+    byte = F.conv(F.hex(F.substring(bits, (F.shiftright(position, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, position.bitwiseAND(F.lit(7)).cast("int")) == 1
+
+
 def orphans(
     fact: DataFrame,
     dims: dict[str, DataFrame],
@@ -120,28 +139,26 @@ def orphans(
     ``key_columns`` maps each dimension name to its key column in ``fact``.
     The fact's key columns are unpivoted into (dimension, key) pairs and
     counted with map-side combine before anything is shuffled, so the shuffle
-    carries at most one row per distinct key and map task; those counts are
-    then anti-joined to the union of the dimensions' ids.  NULL keys are legal
-    and never reported.  Columns: dimension, fact_key, n_rows.
+    carries at most one row per distinct key and map task.  The counts are
+    then held against one exact bitmap of dimension ids per id range, which is
+    thousands of times fewer rows than the ids themselves.  NULL keys are
+    legal and never reported.  Columns: dimension, fact_key, n_rows.
     """
     names = list(key_columns)
-    stacked = fact.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(d).alias("dimension"), F.col(key_columns[d]).cast("long").alias("fact_key"))
-                    for d in names
-                ]
-            )
-        ).alias("k")
-    ).select("k.dimension", "k.fact_key")
+    pairs = [F.struct(F.lit(d).alias("dimension"), F.col(key_columns[d]).cast("long").alias("fact_key")) for d in names]
+    stacked = fact.select(F.explode(F.array(*pairs)).alias("k")).select("k.dimension", "k.fact_key")
     counted = (
         stacked.where(F.col("fact_key").isNotNull())
         .groupBy("dimension", "fact_key")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    ids = None
-    for d in names:
-        part = dims[d].select(F.lit(d).alias("dimension"), F.col("id").cast("long").alias("fact_key"))
-        ids = part if ids is None else ids.unionByName(part)
-    return counted.join(ids, ["dimension", "fact_key"], "left_anti")
+    ids = reduce(
+        DataFrame.unionByName, [dims[d].select(F.lit(d).alias("dimension"), F.col("id").cast("long").alias("id")) for d in names]
+    )
+    known = id_bitmaps(ids, ["dimension"]).withColumnRenamed("dimension", "of_dimension")
+    held = (
+        (F.col("dimension") == F.col("of_dimension"))
+        & (F.bitmap_bucket_number("fact_key") == F.col("id_range"))
+        & _has_bit(F.col("bits"), F.bitmap_bit_position("fact_key"))
+    )
+    return counted.join(known, held, "left_anti")

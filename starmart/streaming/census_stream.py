@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from starmart.operators.id_ranges import reserve_ids
 from starmart.operators.keys import number_rows
 from starmart.operators.members import extend_dimensions, max_id
 from starmart.operators.model import conform, dimension_schema, fact_project, lookup_key
@@ -109,8 +110,12 @@ def grow_star(stream: DataFrame, target: str, checkpoint: str, spec: StarSpec =
             _replace(added[d.name].select(*d.columns, "id").withColumn("batch_id", F.lit(batch_id)), path)
             dims[d.name] = spark.read.parquet(path).where(F.col("batch_id") <= batch_id).select(*d.columns, "id")
         fact_path = f"{target}/{spec.fact_name}"
-        earlier = read_if_exists(spark, fact_path)
-        start = 1 + (max_id(earlier.where(F.col("batch_id") < batch_id)) if earlier is not None else 0)
+
+        def last_before() -> int:
+            earlier = read_if_exists(spark, fact_path)
+            return max_id(earlier.where(F.col("batch_id") < batch_id)) if earlier is not None else 0
+
+        start = reserve_ids(spark, f"{target}/fact_ids", typed.count(), batch_id, last_before)
         fact = number_rows(typed, list(spec.order_by), "id", start)
         for d in spec.dimensions:
             fact = lookup_key(fact, dims[d.name], d, sizes[d.name])
