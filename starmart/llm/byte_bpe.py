@@ -4,13 +4,17 @@ Texts are cut by the vocabulary's split pattern and every distinct piece is
 merged once per task.  Pieces of similar length form the rows of one padded id
 matrix; in each round every row merges its leftmost pair of lowest rank, found
 through a hash table of all mergeable pairs, and finished rows leave the
-matrix.  A null text counts as empty and encodes to no ids; an id without a
+matrix.  A piece of hundreds of bytes, such as an encoded file without spaces,
+keeps its pairs in a priority queue instead, in the same order of mergers, so
+its time grows almost in line with its length.  A null text counts as empty and encodes to no ids; an id without a
 token, or a null list, decodes to no bytes.
 """
 
 from __future__ import annotations
 
 import base64
+from array import array
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -23,12 +27,12 @@ from starmart.llm.texts import groups, read_table, tokenizer_file
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_RANK = np.int32(2**31 - 1)
+_NO_RANK = 2**31 - 1
 # Pieces in each of the two generations of a worker's cache.
 _CACHED_PIECES = 120_000
 # Cells of one padded matrix.
 _MATRIX_CELLS = 1 << 20
-# From this length on, a row merges all places of its lowest pair in one round.
+# From this length on, a piece is merged by a queue of its pairs: a matrix has a round for each merger.
 _LONG_PIECE = 256
 
 
@@ -101,6 +105,7 @@ class ByteEncoder:
             if token[:cut] in ranks and token[cut:] in ranks
         ]
         self._pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T)
+        self._ranks = ranks
         self._whole = {token: np.array([rank], np.int32).tobytes() for token, rank in ranks.items()}
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._cache: dict[str, bytes] = {}
@@ -120,6 +125,9 @@ class ByteEncoder:
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         out = [self._whole.get(p, b"") for p in pieces]
         todo = sorted((i for i, ids in enumerate(out) if not ids), key=lambda i: len(pieces[i]))
+        while todo and len(pieces[todo[-1]]) >= _LONG_PIECE:
+            i = todo.pop()
+            out[i] = self._merge_long(pieces[i])
         at = 0
         while at < len(todo):
             # A bucket's rows are at most a quarter longer than its first one.
@@ -137,8 +145,6 @@ class ByteEncoder:
         width = int(lengths.max())
         ids = np.full((len(pieces), width), -1, np.int32)
         ids[np.arange(width) < lengths[:, None]] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
-        if width >= _LONG_PIECE:
-            return [self._merge_long(row[row >= 0]).tobytes() for row in ids]
         done: list[bytes] = [b""] * len(pieces)
         rows = np.arange(len(pieces))
         ranks = self._pairs.ranks(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), width - 1)
@@ -164,32 +170,32 @@ class ByteEncoder:
                 ranks[own, column] = self._pairs.ranks(ids[own, column], ids[own, column + 1])
         return done
 
-    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
-        """Merge one long piece, all places of its lowest pair at once.
-
-        That equals merging them one by one from the left unless a merger
-        opens a pair of still lower rank; then only the leftmost is merged.
-        """
-        while len(ids) > 1:
-            ranks = self._pairs.ranks(ids[:-1], ids[1:])
-            best = ranks.min()
-            if best == _NO_RANK:
-                break
-            at = np.flatnonzero(ranks == best)
-            run = np.concatenate([[True], np.diff(at) > 1])
-            start = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
-            at = at[(np.arange(len(at)) - start) % 2 == 0]  # of overlapping places every other one
-            merged = self._merge_at(ids, at, best)
-            if len(at) > 1 and self._pairs.ranks(merged[:-1], merged[1:]).min(initial=_NO_RANK) < best:
-                merged = self._merge_at(ids, at[:1], best)
-            ids = merged
-        return ids
-
-    @staticmethod
-    def _merge_at(ids: np.ndarray, at: np.ndarray, rank: int) -> np.ndarray:
-        out = ids.copy()
-        out[at] = rank
-        return np.delete(out, at + 1)
+    def _merge_long(self, piece: bytes) -> bytes:
+        """Merge one long piece: the lowest pair first, of equal ones the leftmost."""
+        n, rank_of = len(piece), self._ranks.get
+        ids = self._byte_ids[np.frombuffer(piece, np.uint8)]
+        # Parts are named by their first byte; a part that was merged into its neighbour has no pair.
+        after, before = array("q", range(1, n + 2)), array("q", range(-1, n))
+        pair = array("q", self._pairs.ranks(ids[:-1], ids[1:]).tolist())
+        pair.append(_NO_RANK)
+        queue = [rank << 40 | at for at, rank in enumerate(pair) if rank != _NO_RANK]
+        heapify(queue)
+        while queue:
+            rank, at = divmod(heappop(queue), 1 << 40)
+            if pair[at] != rank:
+                continue  # one of the two has been merged since
+            right = after[at]
+            end = after[right]
+            ids[at], ids[right], pair[right] = rank, -1, -1
+            after[at], before[end] = end, at
+            for left in (before[at], at):
+                if left >= 0:
+                    middle = after[left]
+                    new = rank_of(piece[left : after[middle]], _NO_RANK) if middle < n else _NO_RANK
+                    pair[left] = new
+                    if new != _NO_RANK:
+                        heappush(queue, new << 40 | left)
+        return ids[ids >= 0].tobytes()
 
 
 _loaded: dict[tuple[type, int], ByteEncoder | ByteDecoder] = {}

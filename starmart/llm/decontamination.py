@@ -242,10 +242,15 @@ def leaked_items(
     )
 
 
-def remove_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    found = leaked_items(docs, items, doc_id, text).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(found, doc_id, "left_anti")
+def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    A row is judged by its text alone, so rows with a missing or shared id are
+    treated like any other.  Rows without a text stay.
+    """
+    digest = F.sha2(F.col(text).cast("binary"), 256)
+    found = leaked_items(docs.select(digest.alias("doc_id"), text), items, text=text)
+    return docs.join(found.select(F.col("doc_id").alias("__leaked")).distinct(), digest == F.col("__leaked"), "left_anti")
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

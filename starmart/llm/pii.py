@@ -335,7 +335,7 @@ def redact(docs: DataFrame, text: str = "text", model: SpanModel | None = None)
 
     A column ``n_chars`` is kept in step with the text.  Null texts stay null.
     """
-    marked = mark_documents(docs, text, model)
+    marked = docs.withColumn("__spans", span_finder(model)(F.col(text)))
     start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
 
     def replace(state: Column, span: Column) -> Column:
@@ -344,8 +344,8 @@ def redact(docs: DataFrame, text: str = "text", model: SpanModel | None = None)
         return F.struct(F.concat(state["done"], before, mark).alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
 
     rest = lambda state: F.concat(state["done"], F.substring(F.col(text), state["at"] + 1, F.length(text)))
-    clean = F.when(F.size("pii_spans") > 0, F.aggregate("pii_spans", start, replace, rest)).otherwise(F.col(text))
-    out = marked.withColumn(text, clean).drop("pii_spans")
+    clean = F.when(F.size("__spans") > 0, F.aggregate("__spans", start, replace, rest)).otherwise(F.col(text))
+    out = marked.withColumn(text, clean).drop("__spans")
     if "n_chars" in out.columns:
         out = out.withColumn("n_chars", F.coalesce(F.length(text).cast(docs.schema["n_chars"].dataType), "n_chars"))
     return out.select(docs.columns)

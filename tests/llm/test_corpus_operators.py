@@ -81,6 +81,10 @@ def test_leaks_are_found_also_with_other_figures_and_names(spark):
     assert found[1]["changed_slots"] == 0 < found[2]["changed_slots"]
     assert {r["doc_id"] for r in decontamination.remove_leaks(docs, items).collect()} == {3, 4, 5, 6}
     assert decontamination.leaked_items(docs, items.limit(0)).count() == 0
+    # Missing and shared ids: the leaking row goes, whatever its id, and no other.
+    rows = [(None, item), (None, "kept"), (1, item), (1, "kept too"), (1, "kept too"), (2, None)]
+    left = decontamination.remove_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted(map(str, (r["text"] for r in left))) == ["None", "kept", "kept too", "kept too"]
 
 
 def test_one_deviating_figure_does_not_hide_a_leak(spark):

@@ -42,6 +42,19 @@ def test_byte_bpe_gives_the_ids_of_the_vocabulary(spark, odd_docs):
     assert [np.frombuffer(x, np.int32).tolist() for x in encoder.encode(texts)] == known.encode_ordinary_batch(texts)
 
 
+def test_pieces_of_any_length_give_the_ids_of_the_vocabulary():
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
+        rank_file = f.read()
+    ranks = byte_bpe.read_ranks(rank_file)
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw, encoder = random.Random(2), byte_bpe.ByteEncoder(rank_file)
+    # Invented runs without a place to split, around the length where the queue takes over and far beyond it.
+    letters = ("ab", "aaaab", "etaoinshrdlu", "0123456789", "é漢字a", "-=_", " \t\n")
+    texts = ["".join(draw.choices(own, k=n)) for own in letters for n in (254, 255, 256, 257, 2000, 20_000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, np.int32).tolist() == known.encode_ordinary(text)
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """The four patterns as they read, without care for time."""
     out = []
@@ -86,6 +99,9 @@ def test_model_adds_spans_and_keeps_those_of_the_patterns(spark):
     clean = {r["doc_id"]: r for r in pii.redact(docs).collect()}
     assert clean[1]["text"] == "call [PHONE] or write to [EMAIL], not 2024-01-02 or 12,345,678; [EMAIL]"
     assert clean[1]["n_chars"] == len(clean[1]["text"]) and clean[3]["text"] is None
+    again = pii.redact(pii.mark_documents(docs))  # a marked table keeps its marks
+    assert again.columns == [*docs.columns, "pii_spans"]
+    assert {r["doc_id"]: r["text"] for r in again.collect()} == {i: r["text"] for i, r in clean.items()}
 
 
 def test_quality_model_tells_held_out_texts_apart(spark):
