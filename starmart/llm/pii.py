@@ -88,12 +88,11 @@ def pattern_spans(text: str) -> list[Span]:
 #: Longest candidate, in tokens.
 MAX_TOKENS = 14
 _TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
-_PARTS = re.compile(r"\s|[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 # Anything the model can mark holds one of these: seven digits with short gaps, or a masked at sign.
 _MANY_DIGITS = re.compile(r"[0-9](?:[^0-9\n]{0,3}+[0-9]){6}")
 _MASKED_AT = re.compile(r"[(\[][aA][tT][)\]]")
 _BEFORE, _AFTER = 48, 64
-_SLOTS = 4096
+_SLOTS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -118,39 +117,61 @@ def _token_shape(token: str) -> str:
     return low if low in ("at", "dot") else re.sub("[A-Za-z]+", "a", re.sub("[0-9]+", lambda m: str(len(m[0])), token))
 
 
+_AT = re.compile(r" ?[(\[]at[)\]] ?")
+_GROUP = re.compile("[0-9]+")
+_PART_OF_NUMBER = re.compile("[0-9]*[A-Z]{0,4}[0-9]*|[-+().,/:]")
+
+
 def _span_slots(text: str, start: int, end: int, shape: str, cues: list[str]) -> tuple[int, ...]:
-    """Features of a whole span: its digit groups, check digits, edges and the words before it."""
+    """Features of a whole span: its shape, its parts, check digits, edges and the words before it.
+
+    The exact shape is one feature of several, so a span of a shape that
+    training never showed is judged by the others.
+    """
     digits = _digits(text[start:end])
-    names = [
+    masked = _AT.split(shape)
+    if len(masked) > 1:
+        names = [f"name {masked[0] if len(masked[0]) < 4 else _GROUP.sub('', masked[0])}", f"host {masked[-1]}", f"masks {len(masked)}"]
+    else:
+        marks = "".join(sorted(set(_GROUP.sub("", shape))))
+        names = [f"shape {shape}", f"digits {len(digits)} {marks}", f"groups {len(_GROUP.findall(shape))} {marks}", f"start {_token_shape(text[start : start + 4])}"]
+        names += [f"cue {cue} {part}" for cue in cues for part in (f"shape {shape}", f"digits {len(digits)}")]
+    names += [
         "bias",
-        f"shape {shape}",
-        f"digits {len(digits)}",
         f"glued {start > 0 and not text[start - 1].isspace()} {end < len(text) and text[end] not in ' \n.,;:!?)'}",
+        f"more {text[max(0, start - 2) : start].strip()[-1:].isdigit()} {text[end : end + 2].strip(' .,-/')[:1].isdigit()}",
         f"check {12 <= len(digits) <= 19 and luhn(digits)} {len(digits) >= 12}",
         *(f"cue {cue}" for cue in cues),
-        *(f"cue {cue} shape {shape}" for cue in cues),
     ]
     return tuple(_slot(name) for name in names)
 
 
-def candidates(text: str, shapes: frozenset[str] | None = None) -> tuple[list[tuple[int, int]], list[Candidate]]:
-    """Tokens of a text, and the spans of them that could be personal data: all, or those of given shapes."""
+def candidates(text: str) -> tuple[list[tuple[int, int]], list[Candidate]]:
+    """Tokens of a text, and the spans of them that could be personal data.
+
+    A span has seven digits or a masked at sign.  Without one, its letters are
+    groups of at most four capitals, as in account numbers.
+    """
     tokens = [m.span() for m in _TOKEN.finditer(text)]
     shape_of = [_token_shape(text[a:b]) for a, b in tokens]
     n_digits = [len(_digits(text[a:b])) for a, b in tokens]
+    wordy = [not _PART_OF_NUMBER.fullmatch(text, a, b) for a, b in tokens]
+    mask_at = [i for i in range(1, len(tokens)) if shape_of[i] == "at" and shape_of[i - 1] in ("(", "[")]
     found = []
     for first, (start, _) in enumerate(tokens):
-        if not (text[start].isalnum() or text[start] in "+("):
+        near = any(first < at < first + MAX_TOKENS for at in mask_at)
+        if not (text[start].isalnum() or text[start] in "+(") or wordy[first] and not near:
             continue
-        shape, digits, masked, stop = "", 0, False, start
+        shape, digits, masked, words, stop = "", 0, False, False, start
         for last in range(first, min(len(tokens), first + MAX_TOKENS)):
             begin, end = tokens[last]
             digits += n_digits[last]
-            if digits > 34 or begin - stop > 1 or begin > stop and text[stop] == "\n":
+            words |= wordy[last]
+            if digits > 34 or begin - stop > 1 or begin > stop and text[stop] == "\n" or words and not near:
                 break
-            masked |= shape_of[last] == "at" and shape[-1:] in ("(", "[")
+            masked |= last in mask_at and last > first + 1
             shape, stop = shape + text[stop:begin] + shape_of[last], end
-            if (digits >= 7 or masked) and text[end - 1].isalnum() and (shapes is None or shape in shapes):
+            if (masked or digits >= 7 and not words) and text[end - 1].isalnum():
                 cues = [w.lower() for a, b in tokens[max(0, first - 4) : first] if (w := text[a:b]).isalpha()]
                 found.append(Candidate(first, last + 1, _span_slots(text, start, end, shape, cues)))
     return tokens, found
@@ -158,13 +179,9 @@ def candidates(text: str, shapes: frozenset[str] | None = None) -> tuple[list[tu
 
 @dataclass(frozen=True)
 class SpanModel:
-    """A weight for each kind and feature slot, and the shapes a span can have.
-
-    A token outside all spans scores zero.
-    """
+    """A weight for each kind and feature slot; a token outside all spans scores zero."""
 
     weights: np.ndarray
-    shapes: frozenset[str] | None = None
 
     def scores(self, found: list[Candidate]) -> list[list[float]]:
         return [self.weights[:, list(c.slots)].sum(axis=1).tolist() for c in found]
@@ -196,7 +213,7 @@ class SpanModel:
         """Spans that the model finds in a whole text."""
         out, free = [], 0
         for begin, end in _regions(text):
-            tokens, found = candidates(text[begin:end], self.shapes)
+            tokens, found = candidates(text[begin:end])
             for first, last, kind in self.best(len(tokens), found) if found else ():
                 start, stop = begin + tokens[first][0], begin + tokens[last - 1][1]
                 if start >= free:
@@ -229,9 +246,8 @@ def train(n_sentences: int = 1500, passes: int = 8, rate: float = 0.3, seed: int
     """Maximise the likelihood of the right segmentation of made-up sentences."""
     draw, data = random.Random(seed), []
     sentences = [_sentence(draw) for _ in range(n_sentences)]
-    shapes = frozenset("".join(map(_token_shape, _PARTS.findall(text[s:e]))) for text, gold in sentences for _, s, e in gold)
     for text, gold in sentences:
-        tokens, found = candidates(text, shapes)
+        tokens, found = candidates(text)
         at = {(tokens[c.first][0], tokens[c.last - 1][1]): i for i, c in enumerate(found)}
         data.append((len(tokens), found, {at[s, e]: KINDS.index(k) for k, s, e in gold if (s, e) in at}))
     weights, squares = np.zeros((len(KINDS), _SLOTS)), np.full((len(KINDS), _SLOTS), 1e-6)
@@ -241,11 +257,15 @@ def train(n_sentences: int = 1500, passes: int = 8, rate: float = 0.3, seed: int
                 continue
             scores = SpanModel(weights).scores(found)
             whole = [_log_sum(s) for s in scores]
+            ending, starting = [[] for _ in range(n + 1)], [[] for _ in range(n + 1)]
+            for c, w in zip(found, whole):
+                ending[c.last].append((c.first, w))
+                starting[c.first].append((c.last, w))
             ahead, behind = [0.0] * (n + 1), [0.0] * (n + 1)
             for at in range(1, n + 1):
-                ahead[at] = _log_sum([ahead[at - 1], *(ahead[c.first] + w for c, w in zip(found, whole) if c.last == at)])
+                ahead[at] = _log_sum([ahead[at - 1], *(ahead[first] + w for first, w in ending[at])])
             for at in range(n - 1, -1, -1):
-                behind[at] = _log_sum([behind[at + 1], *(behind[c.last] + w for c, w in zip(found, whole) if c.first == at)])
+                behind[at] = _log_sum([behind[at + 1], *(behind[last] + w for last, w in starting[at])])
             for i, (c, own) in enumerate(zip(found, scores)):
                 share = np.exp(np.array(own) + ahead[c.first] + behind[c.last] - ahead[n])
                 gradient = -share
@@ -256,7 +276,7 @@ def train(n_sentences: int = 1500, passes: int = 8, rate: float = 0.3, seed: int
                     squares[:, slots] += (gradient**2)[:, None]
                     weights[:, slots] += rate * gradient[:, None] / np.sqrt(squares[:, slots])
         weights *= 0.999
-    return SpanModel(weights, shapes)
+    return SpanModel(weights)
 
 
 def _sentence(draw: random.Random) -> tuple[str, list[Span]]:
@@ -267,28 +287,32 @@ def _sentence(draw: random.Random) -> tuple[str, list[Span]]:
     kind = draw.choice((*KINDS, "none", "none", "none", "none", "none"))
     cue = ""
     if kind == "email":
-        at, dot = draw.choice((("(at)", "."), ("[at]", "."), (" (at) ", " dot "), (" [at] ", " (dot) "), (" [at] ", " dot ")))
-        value = f"{word()}{number(draw.choice(('', '', '#', '##', '####')))}{at}{word()}{dot}{draw.choice(('com', 'org', 'net', 'de'))}"
+        at, dot = draw.choice((("(at)", "."), ("[at]", "."), (" (at) ", " dot "), (" [at] ", " (dot) "), (" [at] ", " dot "), (" [at] ", "."), (" (at) ", ".")))
+        name = draw.choice((word(), word(), f"{word()}.{word()}", f"{word()}_{word()}", f"{word()}-{word()}"))
+        host = draw.choice((word(), word(), f"{word()}-{word()}", f"{word()}{dot}{word()}"))
+        value = f"{name}{number(draw.choice(('', '', '#', '##', '####')))}{at}{host}{dot}{draw.choice(('com', 'org', 'net', 'de'))}"
     elif kind == "ip":
         value = ".".join(str(draw.randint(100, 255)) for _ in range(4))
     elif kind == "card":
         value, cue = card(), draw.choice(("card", "visa", "", ""))
     elif kind == "phone":
-        value = number(draw.choice(("(###) ###-####", "###-###-####", "+# (###) ###-####", "###.###.####", "+## ### #######", "0## #######", "0### ######")))
-        cue = draw.choice(("phone", "call", "tel", "mobile")) if value[0] == "0" else draw.choice(("phone", "call", "", ""))
+        value = number(draw.choice(("(###) ###-####", "###-###-####", "+# (###) ###-####", "###.###.####", "+## ### #######", "0## #######", "0### ######", "0## #### ####", "0#### ######", "0# ## ## ## ##")))
+        cue = draw.choice(("phone", "call", "tel", "mobile")) if value[0] == "0" and draw.random() < 0.5 else draw.choice(("phone", "call", "", ""))
     elif kind == "id":
         value, cue = number("###-##-####"), draw.choice(("ssn", "id", "", ""))
     elif kind == "account":
         value = draw.choice(("DE", "FR", "ES", "GB")) + number(draw.choice(("## #### #### #### #### ##", "#" * 20, "## #### #### #### ####")))
+        if draw.random() < 0.3:
+            value = number("GB## ") + "".join(draw.choices("ABCDEFGHIKLMNOPRSTW", k=4)) + number(" #### #### #### ##")
         cue = draw.choice(("iban", "account", "", ""))
     else:
-        patterns = "####-##-##|####-##-## ##:##|##/##/####|#,###,###|###,###,###|#######|##########|################|#### #### #### ####|#.#######|#-####-####-#|###-#-##-######-#|####-####|#### #### ####|+###############################|# # # # # # # # #|##.##.####|v#.##.####|##:##:##.###|#############|$#,###,###.##|a########|########ff|####/#####|#############-##############"
+        patterns = "####-##-##|####-##-## ##:##|##/##/####|#,###,###|###,###,###|#######|##########|################|#### #### #### ####|#.#######|#-####-####-#|###-#-##-######-#|####-####|#### #### ####|+###############################|# # # # # # # # #|##.##.####|v#.##.####|##:##:##.###|#############|$#,###,###.##|a########|########ff|####/#####|#############-##############|####-##-## ##:##:##|########T######|ISBN ###-#-##-######-#|ISBN #############|################ ################|#### #### #### ####"
         value = next(x for x in iter(lambda: number(draw.choice(patterns.split("|"))), "") if len(_digits(x)) < 12 or not luhn(_digits(x)))
         cue = draw.choice(("isbn", "on", "part", "order", "of", "", ""))
     before = " ".join([*(word() for _ in range(draw.randint(0, 5))), *([cue + draw.choice(("", ":"))] if cue else [])])
     text = f"{before} " if before else ""
     start = len(text)
-    text += value + draw.choice(("", ".", draw.choice((" ", ", ", ". ")) + " ".join(word() for _ in range(4))))
+    text += value + draw.choice(("", ".", draw.choice((" ", ", ", ". ")) + " ".join(draw.choice((str.lower, str.lower, str.upper))(word()) for _ in range(4))))
     return text, [] if kind == "none" else [(kind, start, start + len(value))]
 
 

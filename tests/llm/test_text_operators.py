@@ -104,6 +104,29 @@ def test_model_adds_spans_and_keeps_those_of_the_patterns(spark):
     assert {r["doc_id"]: r["text"] for r in again.collect()} == {i: r["text"] for i, r in clean.items()}
 
 
+def test_model_judges_spans_of_any_shape():
+    model = pii.train()
+    # Invented or reserved numbers and addresses.
+    for kind, value in (
+        ("phone", "020 7946 0958"),
+        ("account", "GB29 NWBK 6016 1331 9268 19"),
+        ("email", "smith [at] example.com"),
+        ("email", "john.smith[at]example.com"),
+    ):
+        for before, after in (("", ""), ("reach them under ", " from now on"), ("so: ", ".")):
+            text = before + value + after
+            assert model.spans(text) == [(kind, len(before), len(before + value))], text
+    for harmless in (
+        "ISBN 978-3-16-148410-0 in 1234567 copies",
+        "83,190,556 people on 2020-12-31 12:30:45",
+        "commit 04dbebab91ab85687d33eeaaf9ac699e1188f962",
+        "2001 2002 2003 2004",
+        "3.14159265358979",
+        "run 1699999999 of 20240102T101112",
+    ):
+        assert model.spans(harmless) == [], harmless
+
+
 def test_quality_model_tells_held_out_texts_apart(spark):
     draw = random.Random(3)
     word = lambda: "".join(draw.choice("aeiounrst") for _ in range(draw.randint(2, 9)))
