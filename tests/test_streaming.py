@@ -75,3 +75,14 @@ def test_growing_star_keys_every_record(spark, sf01, school_year, run_dir):
     assert fact.where(F.col("ID_DIM_LOCAL").isNotNull()).count() == complete
     resolved = fact.join(local.select(F.col("id").alias("ID_DIM_LOCAL")), "ID_DIM_LOCAL").count()
     assert resolved == complete
+
+
+def test_growing_star_starts_with_a_batch_without_rows(spark, sf001, run_dir):
+    records = spark.read.parquet(f"{sf001}/school_year.parquet")
+    src, out, ck = f"{run_dir}/src", f"{run_dir}/star", f"{run_dir}/ck"
+    records.limit(0).write.parquet(src)
+    records.coalesce(1).write.mode("append").parquet(src)
+    S.grow_star(S.record_stream(spark, src, records.schema), out, ck).awaitTermination()
+    n = records.count()
+    fact = spark.read.parquet(f"{out}/FACT_CENSO_ESCOLAR")
+    assert fact.agg(F.count("*"), F.min("id"), F.max("id"), F.countDistinct("id")).first() == (n, 1, n, n)
