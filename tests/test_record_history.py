@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import pytest
@@ -78,3 +79,14 @@ def test_repeated_appends_add_each_archive_once(spark, sf001):
     assert rows_of(appends.append_new_archives(lines, local, target)) == both
     assert set(first) <= set(both)
     assert sorted(r[0] for r in both) == list(range(1, appends.census_records(lines).count() + 1))
+
+
+def test_merging_records_without_a_school_again_adds_nothing(spark, tmp_path):
+    day = datetime.datetime(2020, 1, 1)
+    rows = [(None, 2019, "a", day), (None, 2019, "b", day + datetime.timedelta(1)), (1, 2019, "c", day)]
+    records = spark.createDataFrame(rows, "CO_ENTIDADE long, NU_ANO_CENSO int, NO_ENTIDADE string, DT_RECEBIMENTO timestamp")
+    for _ in range(2):
+        changes = revisions.merge_revisions(records, str(tmp_path))
+        assert [(r["old_value"], r["new_value"]) for r in changes.collect()] == [("a", "b")]
+        assert spark.read.parquet(f"{tmp_path}/versions").count() == 3
+        assert sorted(r[0] for r in spark.read.parquet(f"{tmp_path}/published").select("NO_ENTIDADE").collect()) == ["b", "c"]
