@@ -49,3 +49,29 @@ def test_small_files_are_joined_and_rows_stay(spark, tmp_path, monkeypatch):
     # Later appends add to the joined files.
     append("later", [(9, 2015)])
     assert table() == sorted([*expected, (9, 2015)], key=repr) and files()[2015] == 2
+
+
+def test_joined_files_are_written_without_sorting_their_rows(spark, tmp_path, monkeypatch):
+    root, open_files = str(tmp_path), "spark.sql.maxConcurrentOutputFileWriters"
+    for i in range(2):
+        table = spark.createDataFrame([(i, 2015), (i, 2016)], "v int, year int").coalesce(1)
+        add_release(spark, root, f"append-{i}", lambda b: (table.write.partitionBy("year").parquet(batch_path(root, "t", b)) or ["t"], 0))
+    write, found = DataFrameWriter.parquet, []
+
+    def noted(self, path, *args, **kwargs):
+        if "/t/batch=" in path:
+            session = self._df.sparkSession
+            found.append((int(session.conf.get(open_files)) > 0, session.conf.get("spark.sql.session.timeZone")))
+        return write(self, path, *args, **kwargs)
+
+    # A setting made while the session runs holds for the write too.
+    spark.conf.set("spark.sql.session.timeZone", "America/Bahia")
+    try:
+        monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+        assert compaction.join_small_files(spark, root, "t", "year")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == [(True, "America/Bahia")]
+    assert spark.conf.get(open_files) == "0"
+    rows = read_batches(spark, root, "t", batches(spark, root)).select("v", "year")
+    assert rows_of(rows) == [(0, 2015), (0, 2016), (1, 2015), (1, 2016)]
