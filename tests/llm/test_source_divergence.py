@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 from starmart.llm import source_divergence
 
@@ -38,3 +39,17 @@ def test_odd_rows_and_many_sources(spark, tmp_path, monkeypatch):
     found = sorted(map(tuple, source_divergence.divergence(table).collect()))
     assert found == reference(f"{path}/*.parquet") and {r[2] for r in found} == {"pair", "term"}
     assert source_divergence.divergence(table.limit(0)).count() == 0
+
+
+def test_terms_counted_in_parts_add_up(monkeypatch):
+    """However few terms are held at once, no occurrence and no document is lost or counted twice."""
+    texts = [("en", "a", b"Two words, TWO lines\x7fword"), ("en", "b", b"two"), ("en", "a", "Été two".encode()), ("en", "a", b"")]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("lang", "source", "text"), t)) for t in part]) for part in (texts[:2], texts[2:])]
+    expected = {("a", "two"): (3, 2), ("a", "words"): (1, 1), ("a", "lines"): (1, 1), ("a", "word"): (1, 1), ("b", "two"): (1, 1), ("a", "Été"): (1, 1)}
+    for held, parts in ((1, 3), (100, 1)):
+        monkeypatch.setattr(source_divergence, "_HELD_TERMS", held)
+        found, total = list(source_divergence._count_terms(iter(batches))), {}
+        for row in (r for batch in found for r in batch.to_pylist()):
+            count, documents = total.get(key := (row["source"], row["term"].decode()), (0, 0))
+            total[key] = (count + row["count"], documents + row["documents"])
+        assert (total, len(found)) == (expected, parts)
