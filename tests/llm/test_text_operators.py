@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -182,6 +183,23 @@ def test_token_store_keeps_order_places_and_ids(spark, odd_docs, tmp_path):
     assert token_store.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_store_encodes_the_parts_of_words_once(monkeypatch):
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    known, encoder = Tokenizer.from_str(definition), token_store.WordEncoder(definition)
+    known.encode_special_tokens = True
+    # Invented mixtures of letters, marks, white space and control characters.
+    draw = random.Random(3)
+    letters = "abzAZ019'stREvmld.,<|>\x00\x01\x1c\x7f \t\n\x85\xa0\xadéÉ\u0301ßİıſΣςﬁ漢½🙂"
+    texts = ["".join(draw.choices(letters, k=draw.randint(0, 40))) for _ in range(3000)] + ["tree élan", None]
+    for ids, coded in zip(encoder.encode(pa.array(texts)), known.encode_batch([t or "" for t in texts], add_special_tokens=False)):
+        assert np.frombuffer(ids, "<u4").tolist() == coded.ids
+    sent, encode = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda tokenizer, own: sent.extend(own) or encode(tokenizer, own))
+    encoder.encode(pa.array(["Tree, TREE. (Élan) tree's trees"]))
+    assert not {"tree", "élan"} & set(" ".join(sent).lower().split()) and "trees" in " ".join(sent)
+
+
 def test_licences_are_stated_or_inherited_from_the_nearest_folder(spark):
     rows = [
         ("LICENSE", "Licensed under CC BY 4.0."),
